@@ -454,3 +454,49 @@ def fhvhv_to_csv(spark: SparkSession, root: str, positions=(0, 1, 2, 3, 4, 5)) -
     picked = file_sinks.select_positions(TripTables(spark, root).fhvhv(), list(positions))
     file_sinks.write_csv(picked, path, mode="overwrite")
     return read_csv_text(spark, path)
+
+
+# ---- scoring -----------------------------------------------------------------
+
+def fhvhv_base_ids_by_udf(spark: SparkSession, root: str) -> DataFrame:
+    """Every high-volume for-hire trip with its base id from a user-written Python function."""
+    from tripkit.plans.scoring import apply_udf, base_id_rule
+
+    trips = TripTables(spark, root).fhvhv().select("dispatching_base_num", "pickup_datetime")
+    return apply_udf(trips, base_id_rule, ["dispatching_base_num"], "base_id")
+
+
+def green_predicted_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Every green trip scored by the sample duration model in pandas batches."""
+    from tripkit.plans.scoring import batch_predict, duration_model
+
+    cols = ["VendorID", "lpep_pickup_datetime", "PULocationID", "DOLocationID", "trip_distance"]
+    return batch_predict(TripTables(spark, root).green(), cols, duration_model, "predicted_duration")
+
+
+def yellow_tip_predictions(spark: SparkSession, root: str, report: dict | None = None) -> DataFrame:
+    """Train the tip model on 2019 yellow trips, save it, and score 2020 and 2021 trips.
+
+    The held-out errors (model and mean-tip baseline) are put in ``report`` when given.
+    """
+    from tripkit.plans import scoring
+
+    usable = scoring.usable_tip_rows(TripTables(spark, root).yellow()).withColumn("__year", scoring.file_year())
+    train = usable.where(F.col("__year") == 2019)
+    test = usable.where(F.col("__year").isin(2020, 2021))
+    model = scoring.train_tip_model(train)
+    model.write().overwrite().save(f"{shared_root(spark)}/models/tip_model")
+    scored = scoring.score_tips(model, test)
+    if report is not None:
+        train_mean = train.agg(F.avg(F.col("tip_amount").cast("double"))).first()[0]
+        report.update(scoring.tip_model_errors(scored, train_mean))
+    return scored
+
+
+# ---- warehouse -----------------------------------------------------------------
+
+def warehouse_models(spark: SparkSession, root: str) -> DataFrame:
+    """Build the whole warehouse and return rows per model (tests run after the build)."""
+    from tripkit.plans.warehouse import build_warehouse
+
+    return build_warehouse(spark, TripTables(spark, root)).models

@@ -51,7 +51,14 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
     obs = Observation("replaced_rows")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if spark.catalog.tableExists(name):
-        counted.write.option("partitionOverwriteMode", "dynamic").insertInto(name, overwrite=True)
+        # insertInto reads the overwrite mode from the session, not from writer options.
+        key = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(key)
+        spark.conf.set(key, "dynamic")
+        try:
+            counted.write.insertInto(name, overwrite=True)
+        finally:
+            spark.conf.set(key, before)
     else:
         (
             counted.write.mode("overwrite")

@@ -92,13 +92,17 @@ def monthly_zone_revenue_table(spark: SparkSession, root: str) -> DataFrame:
     The mart's not-null test on total amount runs on the written table and
     fails the job at error severity.
     """
-    mart = table_sinks.replace_table(core.monthly_zone_revenue(fact_trips_frame(spark, root)), "dm_monthly_zone_revenue")
-    bad = checks.null_mart_totals(mart).limit(1).count()
-    if bad:
-        from tripkit.operators.quality import DataTestError
+    from pyspark.sql.observation import Observation
 
+    from tripkit.operators.quality import DataTestError
+
+    obs = Observation("mart_null_totals")
+    mart = core.monthly_zone_revenue(fact_trips_frame(spark, root)).observe(
+        obs, F.count_if(F.col("revenue_monthly_total_amount").isNull()).alias("nulls"))
+    stored = table_sinks.replace_table(mart, "dm_monthly_zone_revenue")
+    if obs.get["nulls"]:
         raise DataTestError("monthly_zone_revenue.revenue_monthly_total_amount has NULL values")
-    return mart
+    return stored
 
 
 def monthly_zone_revenue_frame(spark: SparkSession, root: str) -> DataFrame:

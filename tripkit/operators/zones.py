@@ -14,10 +14,26 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check runs one small job (it stops reading after ``max_rows + 1``
+    rows) and is remembered per logical plan for the life of the process, so
+    a lookup used in several joins is counted once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after verifying it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    """Mark ``df`` for broadcast after verifying it has at most ``max_rows`` rows;
+    a larger frame is returned unmarked and joins against it shuffle."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def known_zones(zones: DataFrame) -> DataFrame:

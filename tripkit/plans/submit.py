@@ -1,6 +1,6 @@
 """Command-line job: build the monthly location revenue report from two input globs.
 
-    spark-submit -m tripkit.plans.submit --input_green 'data/pq/green/2020/*/' \
+    spark-submit tripkit/plans/submit.py --input_green 'data/pq/green/2020/*/' \
         --input_yellow 'data/pq/yellow/2020/*/' --output reports/revenue
 
 Arguments are checked before anything is written: a missing argument or an

@@ -22,12 +22,16 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_ROOT_KEY, None)
     if root:
         return root
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        sc = None
+    base = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = tempfile.mkdtemp(prefix="tripkit-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+        if sc:
+            sc.setCheckpointDir(base)
+            base = sc.getCheckpointDir() or base
     root = base.rstrip("/") + "/tripkit"
     spark.conf.set(_ROOT_KEY, root)
     return root

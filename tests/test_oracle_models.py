@@ -23,6 +23,7 @@ CASES = [
     ("reduce_by_key", jobs.green_hourly_key_value, reports.REDUCE_BY_KEY_SQL),
     ("union_common_columns", jobs.green_yellow, reports.UNION_COMMON_COLUMNS_SQL),
     ("trips_per_service", jobs.trips_per_service, reports.TRIPS_PER_SERVICE_SQL),
+    ("left_join_zones", jobs.green_with_pickup_zone, reports.LEFT_JOIN_ZONES_SQL),
     ("payment_description", jobs.yellow_payment_types, reports.PAYMENT_DESCRIPTION_SQL),
     ("sql_over_view", jobs.green_trips_per_location_sql, reports.SQL_OVER_VIEW_SQL),
     ("trips_within_day", jobs.green_trips_within_day, questions.TRIPS_WITHIN_DAY_SQL),

@@ -195,6 +195,12 @@ def green_hourly_key_value(spark: SparkSession, root: str) -> DataFrame:
     return reports.hourly_zone_revenue(t.green(), "lpep_pickup_datetime", amount="revenue", count="count")
 
 
+def green_with_pickup_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Green trips with pickup borough and zone names; trips with unknown ids are kept."""
+    t = TripTables(spark, root)
+    return reports.with_pickup_zone(t.green(), t.zones())
+
+
 def trips_per_service(spark: SparkSession, root: str) -> DataFrame:
     """Raw trips per service over the green and yellow union."""
     return reports.trips_per_service(green_yellow(spark, root))

@@ -218,3 +218,18 @@ FROM yellow_trips GROUP BY payment_type
 """
 
 SQL_OVER_VIEW_SQL = "SELECT PULocationID, CAST(COUNT(*) AS BIGINT) AS trips FROM green_trips GROUP BY PULocationID"
+
+
+def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips with their pickup borough and zone name attached by a left join:
+    trips whose pickup id is missing from the lookup (or NULL) stay, with NULL names."""
+    z = checked_broadcast(zones.select(F.col("LocationID").alias("__pu"),
+                                       F.col("Borough").alias("pickup_borough"), F.col("Zone").alias("pickup_zone")))
+    return trips.join(z, F.col("PULocationID") == F.col("__pu"), "left").drop("__pu")
+
+
+# Reference SQL (DuckDB) for the left join of green trips to pickup zone names.
+LEFT_JOIN_ZONES_SQL = """
+SELECT g.*, z.Borough AS pickup_borough, z.Zone AS pickup_zone
+FROM green_trips g LEFT JOIN zone_lookup z ON g.PULocationID = z.LocationID
+"""

@@ -127,6 +127,7 @@ def clustered_table(
     cluster_by: Sequence[str],
     tie_break: Sequence[str] = (),
     max_records_per_file: int = 5_000_000,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Write a table partitioned by ``partition_col`` with rows sorted by
     ``cluster_by`` inside each partition.
@@ -136,10 +137,15 @@ def clustered_table(
     of the clustering columns; a hot key value is split by the tie-break
     columns. Each task sorts its rows before writing, so within a partition a
     cluster value's rows are contiguous in file order.
+
+    The number of write tasks is explicit (default: the session's shuffle
+    partitions) so that adaptive execution does not merge a small layout into
+    one task that would write every partition's files in sequence.
     """
     spark = df.sparkSession
     keys = [partition_col, *cluster_by, *tie_break]
-    laid_out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
         *[F.col(k).asc_nulls_first() for k in [partition_col, *cluster_by]]
     )
     (
@@ -152,8 +158,9 @@ def clustered_table(
     return spark.table(name)
 
 
-def partitioned_table(df: DataFrame, name: str, partition_col: str, tie_break: Sequence[str] = ()) -> DataFrame:
+def partitioned_table(df: DataFrame, name: str, partition_col: str, tie_break: Sequence[str] = (),
+                      num_partitions: int | None = None) -> DataFrame:
     """Write a table partitioned by one column, range-partitioning rows first so that
     each partition gets few files and a large partition is split over tasks."""
-    return clustered_table(df, name, partition_col, [], tie_break=tie_break)
+    return clustered_table(df, name, partition_col, [], tie_break=tie_break, num_partitions=num_partitions)
 

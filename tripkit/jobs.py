@@ -510,3 +510,93 @@ def warehouse_models(spark: SparkSession, root: str) -> DataFrame:
     from tripkit.plans.warehouse import build_warehouse
 
     return build_warehouse(spark, TripTables(spark, root)).models
+
+
+# ---- reference SQL (DuckDB) for jobs defined here ------------------------------
+
+_YELLOW_REST = (
+    "passenger_count, trip_distance, RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, "
+    "fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, "
+    "congestion_surcharge, source_file"
+)
+DEDUP_YELLOW_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY VendorID, tpep_pickup_datetime
+    ORDER BY tpep_dropoff_datetime ASC NULLS LAST, {', '.join(c.strip() + ' ASC NULLS LAST' for c in _YELLOW_REST.split(','))}) AS rn
+  FROM yellow_trips) WHERE rn = 1
+"""
+YELLOW_TRIP_KEYS_SQL = """
+SELECT VendorID, tpep_dropoff_datetime,
+       md5(COALESCE(VendorID, '') || '-' || COALESCE(strftime(tpep_dropoff_datetime, '%Y-%m-%d %H:%M:%S'), '')) AS tripid
+FROM yellow_trips
+"""
+WITHOUT_ZERO_PASSENGERS_SQL = "SELECT * FROM green_trips WHERE passenger_count IS DISTINCT FROM 0"
+FILLED_PASSENGERS_SQL = "SELECT * REPLACE (COALESCE(passenger_count, 0) AS passenger_count) FROM green_trips"
+CLEANING_AUDIT_SQL = """
+SELECT 'raw' AS stage, CAST(COUNT(*) AS BIGINT) AS rows,
+       CAST(COUNT(*) FILTER (WHERE passenger_count = 0) AS BIGINT) AS zero_passengers,
+       CAST(COUNT(*) FILTER (WHERE passenger_count IS NULL) AS BIGINT) AS missing_passengers FROM green_trips
+UNION ALL
+SELECT 'zero_dropped', CAST(COUNT(*) AS BIGINT), 0, CAST(COUNT(*) FILTER (WHERE passenger_count IS NULL) AS BIGINT)
+FROM green_trips WHERE passenger_count IS DISTINCT FROM 0
+UNION ALL
+SELECT 'missing_filled', CAST(COUNT(*) AS BIGINT),
+       CAST(COUNT(*) FILTER (WHERE COALESCE(passenger_count, 0) = 0) AS BIGINT), 0 FROM green_trips
+"""
+DUPLICATE_TRIP_KEYS_SQL = f"""
+SELECT tripid, CAST(COUNT(*) AS BIGINT) AS occurrences FROM ({staging.STAGE_GREEN_SQL}) s
+WHERE tripid IS NOT NULL GROUP BY tripid HAVING COUNT(*) > 1
+"""
+MISSING_ZONE_IDS_SQL = f"""
+WITH s AS ({staging.STAGE_GREEN_SQL})
+SELECT 'pickup_locationid' AS "column", pickup_locationid AS locationid, CAST(COUNT(*) AS BIGINT) AS rows FROM s
+WHERE pickup_locationid IS NOT NULL AND pickup_locationid NOT IN (SELECT LocationID FROM zone_lookup) GROUP BY 2
+UNION ALL
+SELECT 'dropoff_locationid', dropoff_locationid, CAST(COUNT(*) AS BIGINT) FROM s
+WHERE dropoff_locationid IS NOT NULL AND dropoff_locationid NOT IN (SELECT LocationID FROM zone_lookup) GROUP BY 2
+"""
+UNKNOWN_PAYMENT_TYPES_SQL = f"""
+SELECT 'stage_green' AS model, payment_type, CAST(COUNT(*) AS BIGINT) AS rows FROM ({staging.STAGE_GREEN_SQL}) g
+WHERE payment_type NOT IN (1, 2, 3, 4, 5, 6) GROUP BY payment_type
+UNION ALL
+SELECT 'stage_yellow', payment_type, CAST(COUNT(*) AS BIGINT) FROM ({staging.STAGE_YELLOW_SQL}) y
+WHERE payment_type NOT IN (1, 2, 3, 4, 5, 6) GROUP BY payment_type
+"""
+MART_NULL_TOTALS_SQL = f"""
+SELECT revenue_zone, revenue_month, service_type FROM ({core.MONTHLY_ZONE_REVENUE_SQL}) m
+WHERE revenue_monthly_total_amount IS NULL
+"""
+
+
+def _base_id_sql(col: str) -> str:
+    n = f"TRY_CAST(trim(substr({col}, 2)) AS BIGINT)"
+    h = f"lower(hex({n}))"
+    return (
+        f"CASE WHEN regexp_full_match(trim(substr({col}, 2)), '[0-9]+') AND {n} IS NOT NULL THEN "
+        f"(CASE WHEN {n} % 7 = 0 THEN 's/' WHEN {n} % 3 = 0 THEN 'a/' ELSE 'e' END) || "
+        f"(CASE WHEN length({h}) < 3 THEN lpad({h}, 3, '0') ELSE {h} END) END"
+    )
+
+
+BASE_IDS_SQL = f"SELECT dispatching_base_num, {_base_id_sql('dispatching_base_num')} AS base_id FROM (SELECT DISTINCT dispatching_base_num FROM fhv_trips)"
+BASE_IDS_BY_UDF_SQL = f"SELECT dispatching_base_num, pickup_datetime, {_base_id_sql('dispatching_base_num')} AS base_id FROM fhvhv_trips"
+PREDICTED_DURATIONS_SQL = """
+SELECT VendorID, lpep_pickup_datetime, PULocationID, DOLocationID, trip_distance, trip_distance * 5 AS predicted_duration
+FROM green_trips
+"""
+YELLOW_SQL = "SELECT * FROM yellow_trips"
+GREEN_SQL = "SELECT * FROM green_trips"
+FHV_SQL = "SELECT * FROM fhv_trips"
+FHVHV_SQL = "SELECT * FROM fhvhv_trips"
+ZONES_SQL = "SELECT * FROM zone_lookup"
+GREEN_MONTH_SQL = "SELECT * EXCLUDE (source_file) FROM green_trips WHERE source_file = 'green_tripdata_2020-01.csv.gz'"
+GREEN_BY_PICKUP_MONTH_SQL = """
+SELECT CAST(date_trunc('month', lpep_pickup_datetime) AS TIMESTAMP) AS pickup_month, CAST(COUNT(*) AS BIGINT) AS rows
+FROM green_trips GROUP BY 1
+"""
+FHVHV_CSV_SQL = """
+SELECT NULLIF(hvfhs_license_num, '') AS hvfhs_license_num, NULLIF(dispatching_base_num, '') AS dispatching_base_num,
+       NULLIF(pickup_datetime, '') AS pickup_datetime, NULLIF(dropoff_datetime, '') AS dropoff_datetime,
+       NULLIF(PULocationID, '') AS PULocationID, NULLIF(DOLocationID, '') AS DOLocationID
+FROM fhvhv_trips
+"""

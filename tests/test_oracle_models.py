@@ -37,6 +37,24 @@ CASES = [
     ("count_distinct_bases", jobs.fhv_count_distinct_bases, questions.COUNT_DISTINCT_BASES_SQL),
     ("select_distinct_bases", jobs.fhv_select_distinct_bases, questions.SELECT_DISTINCT_BASES_SQL),
     ("duration_hours", jobs.fhv_trip_durations, questions.DURATION_HOURS_SQL),
+    ("dedup_vendor_pickup", jobs.dedup_yellow, jobs.DEDUP_YELLOW_SQL),
+    ("surrogate_key", jobs.yellow_trip_keys, jobs.YELLOW_TRIP_KEYS_SQL),
+    ("drop_zero_passengers", jobs.green_without_zero_passengers, jobs.WITHOUT_ZERO_PASSENGERS_SQL),
+    ("fill_missing_passengers", jobs.green_with_filled_passengers, jobs.FILLED_PASSENGERS_SQL),
+    ("cleaning_audit", jobs.green_cleaning_audit, jobs.CLEANING_AUDIT_SQL),
+    ("check_unique", jobs.green_duplicate_trip_keys, jobs.DUPLICATE_TRIP_KEYS_SQL),
+    ("check_relationships", jobs.green_missing_zone_ids, jobs.MISSING_ZONE_IDS_SQL),
+    ("check_accepted_values", jobs.staged_unknown_payment_types, jobs.UNKNOWN_PAYMENT_TYPES_SQL),
+    ("check_not_null", jobs.mart_null_totals, jobs.MART_NULL_TOTALS_SQL),
+    ("base_id", jobs.fhv_base_ids, jobs.BASE_IDS_SQL),
+    ("scalar_udf", jobs.fhvhv_base_ids_by_udf, jobs.BASE_IDS_BY_UDF_SQL),
+    ("batch_predict_duration", jobs.green_predicted_durations, jobs.PREDICTED_DURATIONS_SQL),
+    ("table_partition_schemes", jobs.green_by_pickup_month, jobs.GREEN_BY_PICKUP_MONTH_SQL),
+    ("table_clustered", jobs.fhv_clustered_table, jobs.FHV_SQL),
+    ("jdbc_load", jobs.zones_to_database, jobs.ZONES_SQL),
+    ("lake_write_gzip", jobs.green_month_to_lake, jobs.GREEN_MONTH_SQL),
+    ("coalesce_write", jobs.location_revenue_few_files, reports.MONTHLY_LOCATION_REVENUE_SQL),
+    ("export_parquet_to_csv", jobs.fhvhv_to_csv, jobs.FHVHV_CSV_SQL),
 ]
 
 

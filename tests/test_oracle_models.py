@@ -55,6 +55,8 @@ CASES = [
     ("lake_write_gzip", jobs.green_month_to_lake, jobs.GREEN_MONTH_SQL),
     ("coalesce_write", jobs.location_revenue_few_files, reports.MONTHLY_LOCATION_REVENUE_SQL),
     ("export_parquet_to_csv", jobs.fhvhv_to_csv, jobs.FHVHV_CSV_SQL),
+    ("conform_schema", jobs.fhvhv_conformed, jobs.FHVHV_CONFORMED_SQL),
+    ("fhvhv_rejected_rows", jobs.fhvhv_rejected, jobs.FHVHV_REJECTED_SQL),
 ]
 
 

@@ -600,3 +600,36 @@ SELECT NULLIF(hvfhs_license_num, '') AS hvfhs_license_num, NULLIF(dispatching_ba
        NULLIF(PULocationID, '') AS PULocationID, NULLIF(DOLocationID, '') AS DOLocationID
 FROM fhvhv_trips
 """
+
+_FHVHV_PARSED = r"""
+WITH t AS (
+  SELECT *, NULLIF(trim(pickup_datetime), '') AS pu_t, NULLIF(trim(dropoff_datetime), '') AS do_t,
+         NULLIF(trim(PULocationID), '') AS pul_t, NULLIF(trim(DOLocationID), '') AS dol_t, NULLIF(trim(SR_Flag), '') AS sr_t
+  FROM fhvhv_trips),
+p AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(pu_t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN TRY_CAST(pu_t AS TIMESTAMP) END AS pu,
+    CASE WHEN regexp_full_match(do_t, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN TRY_CAST(do_t AS TIMESTAMP) END AS dof,
+    CASE WHEN TRY_CAST(pul_t AS DECIMAL(38,9)) = floor(TRY_CAST(pul_t AS DECIMAL(38,9))) THEN TRY_CAST(TRY_CAST(pul_t AS DECIMAL(38,9)) AS INTEGER) END AS pul,
+    CASE WHEN TRY_CAST(dol_t AS DECIMAL(38,9)) = floor(TRY_CAST(dol_t AS DECIMAL(38,9))) THEN TRY_CAST(TRY_CAST(dol_t AS DECIMAL(38,9)) AS INTEGER) END AS dol,
+    CASE WHEN TRY_CAST(sr_t AS DECIMAL(38,9)) = floor(TRY_CAST(sr_t AS DECIMAL(38,9))) THEN TRY_CAST(TRY_CAST(sr_t AS DECIMAL(38,9)) AS INTEGER) END AS sr
+  FROM t),
+r AS (
+  SELECT *, CASE WHEN pu_t IS NOT NULL AND pu IS NULL THEN 'pickup_datetime'
+                 WHEN do_t IS NOT NULL AND dof IS NULL THEN 'dropoff_datetime'
+                 WHEN pul_t IS NOT NULL AND pul IS NULL THEN 'PULocationID'
+                 WHEN dol_t IS NOT NULL AND dol IS NULL THEN 'DOLocationID'
+                 WHEN sr_t IS NOT NULL AND sr IS NULL THEN 'SR_Flag' END AS reason
+  FROM p)
+"""
+FHVHV_CONFORMED_SQL = _FHVHV_PARSED + """
+SELECT NULLIF(trim(hvfhs_license_num), '') AS hvfhs_license_num, NULLIF(trim(dispatching_base_num), '') AS dispatching_base_num,
+       pu AS pickup_datetime, dof AS dropoff_datetime, pul AS PULocationID, dol AS DOLocationID, sr AS SR_Flag,
+       NULLIF(trim(source_file), '') AS source_file
+FROM r WHERE reason IS NULL
+"""
+FHVHV_REJECTED_SQL = _FHVHV_PARSED + """
+SELECT hvfhs_license_num, dispatching_base_num, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID,
+       SR_Flag, source_file, reason
+FROM r WHERE reason IS NOT NULL
+"""

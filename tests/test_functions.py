@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tripkit.functions import (
     base_id,
     duration_hours,
@@ -74,4 +72,3 @@ def test_functions_stay_native(spark):
     df = spark.createDataFrame([("B02884", dt.datetime(2021, 1, 1))], "code string, t timestamp_ntz")
     plan = df.select(base_id("code"), duration_hours("t", "t"), month_start("t"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tripkit.plans import core, staging
 from tripkit.schemas import GREEN, YELLOW
 
@@ -125,4 +123,3 @@ def test_all_null_sum_is_null(spark):
     y = staging.stage_yellow(spark.createDataFrame([], YELLOW))
     mart = core.monthly_zone_revenue(core.fact_trips(g, y, _zones(spark)))
     assert mart.first()["revenue_monthly_total_amount"] is None
-    assert F is not None

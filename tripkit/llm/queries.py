@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.llm.language import identified_language, language_dictionaries
 from tripkit.llm.packing import pack_documents
+from tripkit.llm.reputation import UrlRule, judge_pages
+
+
+#: Verdicts that hold whatever a host's reputation.
+URL_RULES = (
+    UrlRule("allow", "com", "/"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+)
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -16,3 +28,19 @@ def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Where every token of the corpus lies in the training windows, with a checksum per piece."""
     pieces = pack_documents(_table(spark, tables, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def judged_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """A verdict for every page url; labels of the document with the page's id say whether a page was good."""
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    outcomes = _table(spark, tables, "labels").select(F.col("doc_id").alias("page_id"), good.alias("good"))
+    return judge_pages(_table(spark, tables, "pages"), outcomes, URL_RULES)
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    documents = _table(spark, tables, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    dictionaries = language_dictionaries(documents.where(~held_out))
+    found = documents.select("doc_id", held_out.alias("held_out"), identified_language(F.col("text"), dictionaries).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.margin")

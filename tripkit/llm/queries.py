@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.language import identified_language, language_dictionaries
+from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
 from tripkit.llm.reputation import UrlRule, judge_pages
 
@@ -44,3 +45,9 @@ def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     dictionaries = language_dictionaries(documents.where(~held_out))
     found = documents.select("doc_id", held_out.alias("held_out"), identified_language(F.col("text"), dictionaries).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.margin")
+
+
+def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's line counts and a checksum of what is left once widely shared lines are gone."""
+    kept = drop_shared_lines(_table(spark, tables, "documents"), keep="last")
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))

@@ -17,8 +17,11 @@ import pyarrow as pa
 #: Bytes of text handled at once; longer texts are handled alone.
 SLICE_BYTES = 2_000_000
 
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that end a word: white space, and white space with ASCII punctuation.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[9, 10, 11, 12, 13, 32]] = True
+SPACE_AND_PUNCTUATION = SPACE.copy()
+SPACE_AND_PUNCTUATION[[byte for byte in range(33, 127) if not chr(byte).isalnum()]] = True
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD6E8FEB86659FD93
@@ -76,12 +79,12 @@ def text_slices(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Te
         first = last
 
 
-def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Hash every word; also return where each text's words start (one more entry than texts)."""
+def word_hashes(texts: Texts, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hash every word, a run of bytes that `between` leaves out; also return where each text's words start (one more entry than texts)."""
     data, offsets = texts.data, texts.offsets
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     starts_here = inside.copy()
     starts_here[1:] &= ~inside[:-1]
     edges = offsets[:-1][offsets[:-1] < len(data)]

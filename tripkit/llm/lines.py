@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.llm.seen import contains, twice_seen
+from tripkit.llm.seen import contains, seen_filter
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -55,7 +55,7 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 5, least_chars: in
         for text in batch.column(0):
             yield _hashes(_digests(text.as_py(), least_chars))
 
-    repeated = docs.sparkSession.sparkContext.broadcast(twice_seen(texts.select("text"), line_hashes, filter_bits))
+    repeated = docs.sparkSession.sparkContext.broadcast(seen_filter(texts.select("text"), line_hashes, times=2, bits=filter_bits))
 
     def suspects(texts: pa.Array) -> pa.Array:
         rows = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripkit.llm.decontamination import benchmark_overlaps
 from tripkit.llm.language import identified_language, language_dictionaries
 from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
@@ -51,3 +52,8 @@ def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFram
     """Every document's line counts and a checksum of what is left once widely shared lines are gone."""
     kept = drop_shared_lines(_table(spark, tables, "documents"), keep="last")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the place and extent of the overlap."""
+    return benchmark_overlaps(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))

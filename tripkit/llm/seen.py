@@ -47,8 +47,8 @@ def _marks(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, bytes, bytes]]:
             yield k, *((part - edges[k]).astype("<u4").tobytes() for part in parts)
 
 
-def twice_seen(frame: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = 1 << 27) -> np.ndarray:
-    """Build the twice-seen filter of all hashes that `hashes_of` finds in the frame's batches.
+def seen_filter(frame: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], times: int = 2, bits: int = 1 << 27) -> np.ndarray:
+    """Build the filter of the hashes that `hashes_of` finds in the frame's batches once or twice, by `times`.
 
     Returns the filter's bytes, `bits` / 8 of them.
     """
@@ -80,12 +80,13 @@ def twice_seen(frame: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[
                 twice[marks[once[marks]]] = True
                 twice[np.frombuffer(twice_marks, dtype="<u4")] = True
                 once[marks] = True
-        for section, (_, twice) in filters.items():
-            yield pa.RecordBatch.from_arrays([pa.array([section], pa.int32()), pa.array([np.packbits(twice, bitorder="little").tobytes()], pa.binary())], names=["section", "twice"])
+        for section, found in filters.items():
+            packed = np.packbits(found[times - 1], bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([section], pa.int32()), pa.array([packed], pa.binary())], names=["section", "bits"])
 
-    sections = frame.mapInArrow(mark, "section int, once binary, twice binary").repartition(SECTIONS, "section").mapInArrow(merge, "section int, twice binary")
+    sections = frame.mapInArrow(mark, "section int, once binary, twice binary").repartition(SECTIONS, "section").mapInArrow(merge, "section int, bits binary")
     out = np.zeros(bits // 8, dtype=np.uint8)
     size = bits // 8 // SECTIONS
     for row in sections.toLocalIterator(prefetchPartitions=True):
-        out[row["section"] * size : (row["section"] + 1) * size] = np.frombuffer(row["twice"], dtype=np.uint8)
+        out[row["section"] * size : (row["section"] + 1) * size] = np.frombuffer(row["bits"], dtype=np.uint8)
     return out

@@ -10,6 +10,7 @@ from tripkit.llm.language import identified_language, language_dictionaries
 from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
 from tripkit.llm.reputation import UrlRule, judge_pages
+from tripkit.llm.similarity import similar_documents
 
 
 #: Verdicts that hold whatever a host's reputation.
@@ -57,3 +58,8 @@ def documents_without_shared_lines(spark: SparkSession, tables: str) -> DataFram
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every document that holds a benchmark item, with the place and extent of the overlap."""
     return benchmark_overlaps(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+
+
+def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their runs of four words, directly or through others."""
+    return similar_documents(_table(spark, tables, "documents"), words=4, least_similarity=0.85)

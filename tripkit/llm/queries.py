@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.decontamination import benchmark_overlaps
+from tripkit.llm.embeddings import linked_embeddings
 from tripkit.llm.language import identified_language, language_dictionaries
 from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
@@ -63,3 +64,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their runs of four words, directly or through others."""
     return similar_documents(_table(spark, tables, "documents"), words=4, least_similarity=0.85)
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings of one label that nearly coincide, and the one of each group to keep."""
+    return linked_embeddings(_table(spark, tables, "embeddings"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 #: Sections into which the bits are dealt for merging.
 SECTIONS = 64
 #: Hashes that a task gathers before it hands its marks on.
-HELD_HASHES = 4_000_000
+HELD_HASHES = 1_000_000
 
 
 def bit_positions(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -33,11 +33,17 @@ def contains(filter_bytes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return found.astype(bool).all(axis=0)
 
 
+def _ascending(positions: np.ndarray) -> np.ndarray:
+    """Distinct positions in ascending order."""
+    ordered = np.sort(positions, axis=None)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
+
+
 def _marks(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, bytes, bytes]]:
     """The once-seen and twice-seen bits of some hashes, by section."""
     values, counts = np.unique(hashes, return_counts=True)
-    once = np.unique(bit_positions(values, bits))
-    twice = np.unique(bit_positions(values[counts > 1], bits))
+    once = _ascending(bit_positions(values, bits))
+    twice = _ascending(bit_positions(values[counts > 1], bits))
     size = np.uint64(bits // SECTIONS)
     edges = np.arange(SECTIONS + 1, dtype=np.uint64) * size
     cuts, twice_cuts = np.searchsorted(once, edges), np.searchsorted(twice, edges)

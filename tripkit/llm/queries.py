@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tripkit.llm.decontamination import benchmark_overlaps
 from tripkit.llm.embeddings import linked_embeddings
 from tripkit.llm.language import identified_language, language_dictionaries
+from tripkit.llm.language_model import token_scores
 from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
 from tripkit.llm.reputation import UrlRule, judge_pages
@@ -69,3 +70,10 @@ def similar_document_groups(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Embeddings of one label that nearly coincide, and the one of each group to keep."""
     return linked_embeddings(_table(spark, tables, "embeddings"))
+
+
+def document_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Language-model scores of every document, learned from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scores = token_scores(_table(spark, tables, "documents"), training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

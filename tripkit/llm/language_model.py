@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.hashing import mix, text_slices, word_hashes
-from tripkit.llm.seen import contains, seen_filter
+from tripkit.llm.seen import bits_for_words, contains, seen_filter
 from tripkit.llm.storage import stored
 
 #: The token that ends each text, and that comes before its first word.
@@ -34,7 +34,9 @@ CLASSES = 48
 #: One in so many words and pairs is used to learn the weights.
 WEIGHT_SHARE = 16
 #: Tokens whose counts are gathered by one task.
-TASK_TOKENS = 10_000_000
+TASK_TOKENS = 6_000_000
+#: A task counts its words and pairs in so many portions, which bounds its memory.
+PORTIONS = 8
 #: Steps per factor of two in which probabilities are rounded while the weights are learned.
 STEPS = 4
 
@@ -221,7 +223,7 @@ def _answers(batches: Iterator[pa.RecordBatch], known: Counts, weights: np.ndarr
     if not ids:
         return
     everyone = pa.concat_arrays(ids)
-    trained, words, contexts, word_owners, pairs, pair_owners = (np.concatenate(part) for part in parts.values())
+    trained, words, contexts, word_owners, pairs, pair_owners = (np.concatenate(parts.pop(name)) for name in tuple(parts))
     sums = np.zeros((3, documents))
 
     def finish(owner: np.ndarray, pair: np.ndarray, context: np.ndarray, word: np.ndarray, counted: bool) -> Iterator[pa.RecordBatch]:
@@ -235,18 +237,21 @@ def _answers(batches: Iterator[pa.RecordBatch], known: Counts, weights: np.ndarr
         _, number = np.unique(keys, return_inverse=True)
         return np.bincount(number, trained[owner]).astype(np.int64)[number], number
 
-    if len(words):
-        word, number = occurrences(words, word_owners)
-        pair, _ = occurrences(number << 16 | contexts, word_owners)
-        yield from finish(word_owners, pair, _count_of(contexts, known), word, counted=False)
-    if len(pairs):
-        pair, _ = occurrences(pairs, pair_owners)
-        yield from finish(pair_owners, pair, _count_of(pairs & 0xFFFF, known), _count_of(pairs >> 16, known), counted=True)
+    for portion in range(PORTIONS):
+        some = np.flatnonzero(words % PORTIONS == portion)
+        if len(some):
+            word, number = occurrences(words[some], word_owners[some])
+            pair, _ = occurrences(number << 16 | contexts[some], word_owners[some])
+            yield from finish(word_owners[some], pair, _count_of(contexts[some], known), word, counted=False)
+        some = np.flatnonzero(pairs % PORTIONS == portion)
+        if len(some):
+            pair, _ = occurrences(pairs[some], pair_owners[some])
+            yield from finish(pair_owners[some], pair, _count_of(pairs[some] & 0xFFFF, known), _count_of(pairs[some] >> 16, known), counted=True)
     if weights is not None:
         yield out(everyone, np.vstack([np.zeros(documents), sums]))
 
 
-def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = 1 << 29) -> DataFrame:
+def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", most_filter_bits: int = 1 << 29) -> DataFrame:
     """Score every whole text by a model of the rows for which `training` is true.
 
     Tokens are words, without case of A-Z, and an end after each text. The result
@@ -284,7 +289,7 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
             asked = Occurrences.read(tokens, shared.value)
             yield asked.question[asked.open]
 
-    repeated = spark.sparkContext.broadcast(seen_filter(rows.select("text"), open_questions, times=2, bits=filter_bits))
+    repeated = spark.sparkContext.broadcast(seen_filter(rows.select("text"), open_questions, times=2, bits=bits_for_words(rows.select("text"), most_filter_bits)))
     tasks = max(spark.sparkContext.defaultParallelism, -(-known.tokens // TASK_TOKENS))
 
     def settled(result: str, weights: np.ndarray | None) -> DataFrame:

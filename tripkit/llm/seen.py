@@ -13,7 +13,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: Sections into which the bits are dealt for merging.
 SECTIONS = 64
@@ -21,6 +23,12 @@ SECTIONS = 64
 HELD_HASHES = 1_000_000
 
 
+def bits_for_words(texts: DataFrame, most: int = 1 << 29) -> int:
+    """Bits for a filter of all words of a text column: a power of two, at least half the texts' bytes and at most `most`."""
+    total = texts.select(F.octet_length(texts.columns[0]).alias("n")).agg(F.sum("n")).first()[0] or 0
+    return min(most, max(1 << 20, 1 << (total // 2).bit_length()))
+
+
 def bit_positions(hashes: np.ndarray, bits: int) -> np.ndarray:
     """Two bits for each 64-bit hash, as an array of shape (2, n); `bits` is a power of two."""
     return np.stack([hashes >> np.uint64(32), hashes]) & np.uint64(bits - 1)
@@ -39,6 +47,15 @@ def _ascending(positions: np.ndarray) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])] if len(ordered) else ordered
 
 
+def _packed(ascending: np.ndarray) -> bytes:
+    """Steps between ascending positions are small numbers, which compress well."""
+    return zstandard.compress(np.diff(ascending, prepend=np.uint64(0)).astype("<u4").tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(packed), dtype="<u4"), dtype=np.int64)
+
+
 def _marks(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, bytes, bytes]]:
     """The once-seen and twice-seen bits of some hashes, by section."""
     values, counts = np.unique(hashes, return_counts=True)
@@ -50,7 +67,7 @@ def _marks(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, bytes, bytes]]:
     for k in range(SECTIONS):
         parts = once[cuts[k] : cuts[k + 1]], twice[twice_cuts[k] : twice_cuts[k + 1]]
         if len(parts[0]):
-            yield k, *((part - edges[k]).astype("<u4").tobytes() for part in parts)
+            yield k, *(_packed(part - edges[k]) for part in parts)
 
 
 def seen_filter(frame: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], times: int = 2, bits: int = 1 << 27) -> np.ndarray:
@@ -82,9 +99,9 @@ def seen_filter(frame: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator
         for batch in batches:
             for section, once_marks, twice_marks in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 once, twice = filters.setdefault(section, (np.zeros(size, dtype=bool), np.zeros(size, dtype=bool)))
-                marks = np.frombuffer(once_marks, dtype="<u4")
+                marks = _unpacked(once_marks)
                 twice[marks[once[marks]]] = True
-                twice[np.frombuffer(twice_marks, dtype="<u4")] = True
+                twice[_unpacked(twice_marks)] = True
                 once[marks] = True
         for section, found in filters.items():
             packed = np.packbits(found[times - 1], bitorder="little").tobytes()

@@ -42,11 +42,13 @@ def _byte_codes() -> np.ndarray:
     return codes
 
 
+#: A code for each byte, the same for A-Z and a-z.
 _CODES = _byte_codes()
 _powers = {"up": np.ones(1, dtype=np.uint64), "down": np.ones(1, dtype=np.uint64)}
 
 
-def _power_table(kind: str, size: int) -> np.ndarray:
+def power_table(kind: str, size: int) -> np.ndarray:
+    """Powers of the hash's base ("up") or of its inverse ("down"), modulo 2 to the 64th."""
     if len(_powers[kind]) < size:
         table = np.full(max(size, SLICE_BYTES + 1), _BASE if kind == "up" else _BASE_INVERSE, dtype=np.uint64)
         table[0] = 1
@@ -93,8 +95,8 @@ def word_hashes(texts: Texts, between: np.ndarray = SPACE) -> tuple[np.ndarray,
     ends_here[:-1] &= ~inside[1:] | starts_here[1:]
     starts, ends = np.flatnonzero(starts_here), np.flatnonzero(ends_here) + 1
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_CODES[data] * _power_table("up", len(data)), out=sums[1:])
-    hashes = (sums[ends] - sums[starts]) * _power_table("down", len(data))[starts]
+    np.cumsum(_CODES[data] * power_table("up", len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * power_table("down", len(data))[starts]
     return mix(hashes), np.searchsorted(starts, offsets).astype(np.int64)
 
 

@@ -13,6 +13,7 @@ from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
 from tripkit.llm.reputation import UrlRule, judge_pages
 from tripkit.llm.similarity import similar_documents
+from tripkit.llm.substrings import drop_repeated_passages
 
 
 #: Verdicts that hold whatever a host's reputation.
@@ -77,3 +78,10 @@ def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     scores = token_scores(_table(spark, tables, "documents"), training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What each document loses when passages of 50 bytes or more stay in their first document only."""
+    cut = drop_repeated_passages(_table(spark, tables, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -12,13 +12,14 @@ from tripkit.functions import (
     payment_description,
 )
 from tripkit.functions.columns import trip_key
+from tripkit.plans.scoring import base_id_rule
 
 
 def test_base_id_examples(spark):
-    rows = [("B02884",), ("B00021",), ("B00009",), ("B00010",), ("B70000",), ("Bxx",), (None,), ("b00021 ",)]
+    rows = [("B02884",), ("B00021",), ("B00009",), ("B00010",), ("B70000",), ("Bxx",), (None,), ("b00021 ",), ("B1" + "0" * 30,)]
     df = spark.createDataFrame(rows, "code string")
     got = [r[0] for r in df.select(base_id("code")).collect()]
-    assert got == ["s/b44", "s/015", "a/009", "e00a", "s/11170", None, None, "s/015"]
+    assert got == ["s/b44", "s/015", "a/009", "e00a", "s/11170", None, None, "s/015", base_id_rule("B1" + "0" * 30)]
 
 
 def test_trip_key_example(spark):
@@ -47,9 +48,10 @@ def test_duration_hours(spark):
 
 
 def test_integral_text(spark):
-    df = spark.createDataFrame([("1",), ("1.0",), ("",), ("1.5",), ("  48",), ("NA",), (None,)], "x string")
+    df = spark.createDataFrame([("1",), ("1.0",), ("",), ("1.5",), ("  48",), ("NA",), (None,), ("48.9999999999",), ("-3.",)], "x string")
     got = [r[0] for r in df.select(integral("x")).collect()]
-    assert got == [1, 1, None, None, 48, None, None]
+    assert got == [1, 1, None, None, 48, None, None, None, -3]
+    assert spark.createDataFrame([(2e7,)], "x double").select(integral("x")).first()[0] == 20_000_000
 
 
 def test_parse_timestamp_rejects_impossible_and_malformed(spark):
@@ -58,6 +60,19 @@ def test_parse_timestamp_rejects_impossible_and_malformed(spark):
     assert got == [None, None, dt.datetime(2021, 6, 15, 8, 15), None]
 
 
+def test_duration_and_key_ignore_session_zone(spark):
+    # clocks in New York went forward at 02:00 on this day
+    df = spark.createDataFrame([("1", dt.datetime(2019, 3, 10, 1, 30), dt.datetime(2019, 3, 10, 2, 30)), ("1", dt.datetime(2019, 3, 9, 23), dt.datetime(2019, 3, 10, 3, 30))], "v string, a timestamp_ntz, b timestamp_ntz")
+    both = lambda: [tuple(r) for r in df.select(duration_hours("a", "b"), trip_key("v", "b")).collect()]
+    expected = both()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert both() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [r[0] for r in expected] == [1.0, 4.5]
+
+
 def test_month_and_hour_start_ignore_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:

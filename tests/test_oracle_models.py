@@ -51,7 +51,7 @@ CASES = [
     ("batch_predict_duration", jobs.green_predicted_durations, jobs.PREDICTED_DURATIONS_SQL),
     ("table_partition_schemes", jobs.green_by_pickup_month, jobs.GREEN_BY_PICKUP_MONTH_SQL),
     ("table_clustered", jobs.fhv_clustered_table, jobs.FHV_SQL),
-    ("jdbc_load", jobs.zones_to_database, jobs.ZONES_SQL),
+    ("jdbc_load", lambda spark, tables: jobs.zones_to_database(spark, tables, "jdbc:derby:memory:zones_test;create=true"), jobs.ZONES_SQL),
     ("lake_write_gzip", jobs.green_month_to_lake, jobs.GREEN_MONTH_SQL),
     ("coalesce_write", jobs.location_revenue_few_files, reports.MONTHLY_LOCATION_REVENUE_SQL),
     ("export_parquet_to_csv", jobs.fhvhv_to_csv, jobs.FHVHV_CSV_SQL),

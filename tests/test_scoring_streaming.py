@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tripkit.functions import base_id
 from tripkit.plans import scoring
 from tripkit.schemas import YELLOW
-from tripkit.streaming.hourly_revenue import current_hourly_revenue, start_hourly_revenue
+from tripkit.streaming.hourly_revenue import compact_log, current_hourly_revenue, start_hourly_revenue
 
 
 def test_batch_predict_handles_nulls_and_empty_partitions(spark):
@@ -32,8 +32,8 @@ def test_user_function_matches_native_rule_on_all_bases(spark, sf001):
 def test_tip_model_beats_mean_baseline(spark, sf001):
     from tripkit import jobs
 
-    report = {}
-    scored = jobs.yellow_tip_predictions(spark, sf001, report)
+    scored = jobs.yellow_tip_predictions(spark, sf001)
+    report = spark.table("tip_model_errors").first()
     assert scored.count() == report["rows"] > 0
     assert report["mae"] <= 0.85 * report["baseline_mae"]
 
@@ -59,3 +59,7 @@ def test_hourly_stream_restart_does_not_double_count(spark):
     start_hourly_revenue(spark, src, YELLOW, log, cp).awaitTermination()
     got = {(r["zone"], r["amount"], r["number_records"]) for r in current_hourly_revenue(spark, log).collect()}
     assert got == {(1, decimal.Decimal("3.500000000"), 2), (2, decimal.Decimal("1.000000000"), 1)}
+    compact_log(spark, log, work + "/compacted")
+    compacted = spark.read.parquet(work + "/compacted")
+    assert compacted.count() == 2 < spark.read.parquet(log).count()
+    assert {tuple(r) for r in current_hourly_revenue(spark, work + "/compacted").collect()} == {tuple(r) for r in current_hourly_revenue(spark, log).collect()}

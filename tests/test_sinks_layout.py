@@ -34,12 +34,19 @@ def test_even_and_at_most_files(spark):
     files.write_even_files(df, out + "/even", 24)
     counts = [pq for pq in glob.glob(out + "/even/*.parquet")]
     assert len(counts) == 24
-    sizes = partition_row_counts(spark.read.parquet(out + "/even").repartition(1)).count()
-    assert sizes == 1
+    import pyarrow.parquet as pq
+
+    rows = [pq.ParquetFile(f).metadata.num_rows for f in counts]
+    assert sum(rows) == 2400 and max(rows) - min(rows) <= 8
     files.write_at_most(df.repartition(40), out + "/few", 10)
     assert 1 <= len(glob.glob(out + "/few/*.parquet")) <= 10
 
 
+def test_partition_row_counts_add_up(spark):
+    counts = partition_row_counts(spark.range(100).repartition(3)).collect()
+    assert len(counts) == 3 and sum(r[1] for r in counts) == 100
+
+
 def test_gzip_parquet(spark):
     out = tempfile.mkdtemp() + "/g.parquet"
     files.write_parquet(spark.range(10), out, compression="gzip")
@@ -95,6 +102,55 @@ def test_append_counts_and_replace_periods(spark):
     assert spark.table(name).count() == 2
 
 
+def test_append_goes_by_column_name(spark):
+    name = "append_order_" + os.urandom(3).hex()
+    tables.append_table(spark.createDataFrame([(1, 2)], "x bigint, y bigint"), name)
+    tables.append_table(spark.createDataFrame([(20, 10)], "y bigint, x bigint"), name)
+    assert sorted(tuple(r) for r in spark.table(name).select("x", "y").collect()) == [(1, 2), (10, 20)]
+
+
+def test_replacing_a_period_without_rows_empties_it(spark):
+    df = spark.createDataFrame([(1, 2019, 2), (2, 2019, 3), (3, 2019, 4)], "v bigint, year int, month int")
+    name = "replace_empty_" + os.urandom(3).hex()
+    tables.append_table(df, name, partition_by=["year", "month"])
+    tables.replace_partitions(df.where("month = 2"), name, ["year", "month"], [(2019, 2), (2019, 3)])
+    assert sorted(r[0] for r in spark.table(name).collect()) == [1, 3]
+
+
+def test_managed_table_belongs_to_the_catalog(spark):
+    tables.managed_table(spark.range(3), "managed_test")
+    stored = tables.managed_table(spark.range(4), "managed_test")
+    kind = spark.sql(f"DESCRIBE TABLE EXTENDED {tables.MANAGED_DATABASE}.managed_test").where("col_name = 'Type'").first()[1]
+    assert kind == "MANAGED" and stored.count() == 4
+
+
+def test_replaced_table_leaves_earlier_frames_readable(spark):
+    before = tables.replace_table(spark.range(3), "versions_test")
+    tables.replace_table(spark.range(5), "versions_test")
+    assert before.count() == 3 and spark.table("versions_test").count() == 5
+
+
+def test_csv_files_with_another_column_order_fail(spark):
+    d = tempfile.mkdtemp()
+    for name, text in (("a", "x,y\n1,2\n"), ("b", "y,x\n20,10\n")):
+        with open(f"{d}/{name}.csv", "w") as fh:
+            fh.write(text)
+    with pytest.raises(Exception):
+        csv.read_csv_text(spark, [d + "/a.csv", d + "/b.csv"]).collect()
+
+
+def test_typed_csv_checks_columns_that_a_query_skips(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    d = tempfile.mkdtemp()
+    with open(d + "/a.csv", "w") as fh:
+        fh.write("x,y\n1,oops\n")
+    typed = csv.read_csv_typed(spark, d, StructType([StructField("x", LongType()), StructField("y", LongType())]))
+    for use in (typed.count, typed.select("x").collect):
+        with pytest.raises(Exception):
+            use()
+
+
 def test_view_reflects_source_appends(spark):
     name = "view_src_" + os.urandom(3).hex()
     tables.append_table(spark.createDataFrame([(1,)], "v bigint"), name)
@@ -102,6 +158,7 @@ def test_view_reflects_source_appends(spark):
     assert view.count() == 1
     tables.append_table(spark.createDataFrame([(2,)], "v bigint"), name)
     assert spark.table("view_test").count() == 2
+    assert spark.newSession().table("view_test").count() == 2
 
 
 def test_csv_round_trip_keeps_text(spark):

@@ -11,8 +11,6 @@ from tripkit.functions.columns import (
     payment_description,
     surrogate_key,
     text_or_null,
-    valid_integral,
-    valid_timestamp,
 )
 
 __all__ = [
@@ -26,6 +24,4 @@ __all__ = [
     "payment_description",
     "surrogate_key",
     "text_or_null",
-    "valid_integral",
-    "valid_timestamp",
 ]

@@ -54,7 +54,7 @@ def surrogate_key(*cols) -> Column:
 
 def trip_key(vendor, dropoff) -> Column:
     """The trip key of staged trips: vendor and dropoff time."""
-    return surrogate_key(_col(vendor), F.date_format(_col(dropoff), TIMESTAMP_TEXT))
+    return surrogate_key(_col(vendor), F.substring(_col(dropoff).cast("string"), 1, 19))
 
 
 def money(c) -> Column:
@@ -78,7 +78,9 @@ def hour_start(ts) -> Column:
 
 def duration_hours(start, end) -> Column:
     """(end - start) in seconds divided by 3,600; negative if end is earlier."""
-    secs = F.timestamp_diff("SECOND", _col(start), _col(end))
+    start, end = _col(start), _col(end)
+    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+    secs = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400 + clock(end) - clock(start)
     return secs.cast("double") / F.lit(3600.0)
 
 
@@ -88,20 +90,12 @@ def text_or_null(c) -> Column:
     return F.when(t != F.lit(""), t)
 
 
-def _as_decimal(c) -> Column:
-    return text_or_null(_col(c).cast("string")).try_cast("decimal(38,9)")
-
-
 def integral(c, to: str = "bigint") -> Column:
-    """An integer read from text or number; '48.0' counts, '48.5' and 'NA' give NULL."""
-    d = _as_decimal(c)
-    return F.when(d == F.floor(d), d.try_cast(to))
-
-
-def valid_integral(c, to: str = "int") -> Column:
-    """True when the trimmed text is empty or NULL, or holds an integer that fits ``to``."""
-    t = text_or_null(_col(c))
-    return t.isNull() | integral(t, to).isNotNull()
+    """An integer read from text or number; '48.0' and '1.2E3' count, '48.5' and 'NA' give NULL."""
+    text = text_or_null(_col(c).cast("string"))
+    large = F.when(text.rlike(r"^[+-]?\d+(\.\d+)?[eE]\+?\d+$"), text.try_cast("double"))
+    whole = F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), F.substring_index(text, ".", 1).try_cast(to))
+    return F.coalesce(whole, F.when(large == F.floor(large), large.try_cast(to)))
 
 
 def parse_timestamp(c) -> Column:
@@ -110,23 +104,20 @@ def parse_timestamp(c) -> Column:
     return F.when(t.rlike(_TIMESTAMP_SHAPE), t.try_cast("timestamp_ntz"))
 
 
-def valid_timestamp(c) -> Column:
-    """True when the trimmed text is empty or NULL, or is a real 'yyyy-MM-dd HH:mm:ss' time."""
-    t = text_or_null(_col(c))
-    return t.isNull() | parse_timestamp(t).isNotNull()
-
-
 def base_id(code) -> Column:
     """Short identifier of a dispatching base code.
 
     The text after the first character, trimmed, must be all digits; it is
     read as n. The prefix is 's/' when n % 7 == 0, else 'a/' when n % 3 == 0,
     else 'e'; then n follows in lower-case hexadecimal, at least three digits.
-    Anything else, or NULL, gives NULL.
+    Anything else, NULL, or a number of more than 38 digits gives NULL.
     """
     rest = F.trim(F.substring(_col(code), 2, 1 << 30))
-    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint"))
-    digits = F.lower(F.hex(n))
+    n = F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("decimal(38,0)"))
+    # hex() takes 64-bit numbers, so longer ones are written in two parts
+    part = F.lit(1 << 60).cast("decimal(38,0)")
+    low, high = (n % part).cast("bigint"), ((n - n % part) / part).cast("bigint")
+    digits = F.lower(F.when(high == 0, F.hex(low)).otherwise(F.concat(F.hex(high), F.lpad(F.hex(low), 15, "0"))))
     padded = F.when(F.length(digits) < 3, F.lpad(digits, 3, "0")).otherwise(digits)
     prefix = (
         F.when(n % 7 == 0, F.lit("s/"))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.operators import cleaning, layout
-from tripkit.operators.conform import split_rejects
+from tripkit.operators.conform import split_flagged, split_rejects, with_reject_reason
 from tripkit.operators.dedup import dedup_on_pickup
 from tripkit.plans import checks, core, questions, reports, staging
 from tripkit.schemas import FHVHV
-from tripkit.session import run_folder, shared_root
+from tripkit.session import run_folder
 from tripkit.sinks import files as file_sinks
 from tripkit.sinks import tables as table_sinks
 from tripkit.sources import catalog
@@ -32,8 +32,8 @@ FHVHV_CHECK_ORDER = ["pickup_datetime", "dropoff_datetime", "PULocationID", "DOL
 def _report(df: DataFrame, name: str, order_by: list | None = None) -> DataFrame:
     """Write a report as Parquet under the shared root and return it read back."""
     spark = df.sparkSession
-    path = f"{shared_root(spark)}/reports/{name}"
-    file_sinks.write_parquet(df, path, mode="overwrite")
+    path = run_folder(spark, f"reports/{name}")
+    file_sinks.write_parquet(df, path)
     out = spark.read.parquet(path)
     return out.orderBy(*order_by) if order_by else out
 
@@ -237,11 +237,19 @@ def fhv_trips_missing_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def fhv_bases_in_period(spark: SparkSession, root: str) -> DataFrame:
     """Distinct affiliated bases by dropoff period, from the plain table and from a
-    copy partitioned by dropoff date; the two answers must agree."""
-    t = TripTables(spark, root)
-    plain = questions.bases_in_period(t.fhv())
-    part = fhv_partitioned_table(spark, root, clustered=True, keep_day=True)
-    pruned = questions.bases_in_period(part, day_column="dropoff_date")
+    copy partitioned by dropoff date; the two answers must agree.
+
+    The copy is laid out once and used again until the source files change.
+    """
+    fhv = TripTables(spark, root).fhv()
+    plain = questions.bases_in_period(fhv)
+    files = fhv.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    version = files.agg(F.bit_xor(F.xxhash64(*files.columns)).alias("v")).first()["v"] or 0
+    name = f"fhv_trips_by_dropoff_{version & 0xFFFFFFFFFFFF:012x}"
+    if not spark.catalog.tableExists(name):
+        keyed = fhv.withColumn("dropoff_date", F.to_date("dropoff_datetime"))
+        table_sinks.clustered_table(keyed, name, "dropoff_date", ["Affiliated_base_number"], tie_break=["pickup_datetime"])
+    pruned = questions.bases_in_period(spark.table(name), day_column="dropoff_date")
     if plain.exceptAll(pruned).limit(1).count() or pruned.exceptAll(plain).limit(1).count():
         raise AssertionError("plain and partitioned layouts disagree")
     return plain
@@ -260,7 +268,7 @@ def fhv_count_distinct_bases(spark: SparkSession, root: str) -> DataFrame:
     and on a managed copy; the two counts must agree."""
     t = TripTables(spark, root)
     external = catalog.external_table(spark, "fhv_trips_external", t.path("fhv_trips"), fmt="parquet")
-    managed = table_sinks.replace_table(external, "fhv_trips_managed")
+    managed = table_sinks.managed_table(external, "fhv_trips")
     a = questions.count_distinct_bases(external)
     b = questions.count_distinct_bases(managed)
     if a.collect() != b.collect():
@@ -314,11 +322,16 @@ def staged_unknown_payment_types(spark: SparkSession, root: str) -> DataFrame:
 
 
 def project_check_suite(spark: SparkSession, root: str) -> DataFrame:
-    """The eleven data tests over models built from the raw tables."""
+    """The eleven data tests over models built from the raw tables.
+
+    The report is returned even when tests fail; table ``data_test_status`` has the
+    overall result.
+    """
     t = TripTables(spark, root)
-    g, y = staging.stage_green(t.green()), staging.stage_yellow(t.yellow())
+    g = file_sinks.snapshot(staging.stage_green(t.green()), "stage_green")
+    y = file_sinks.snapshot(staging.stage_yellow(t.yellow()), "stage_yellow")
     mart = core.monthly_zone_revenue(core.fact_trips(g, y, t.zones()))
-    return checks.project_suite(g, y, mart, t.zones())
+    return checks.stored_suite(g, y, mart, t.zones())[0]
 
 
 def green_cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -333,22 +346,22 @@ def green_with_filled_passengers(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.fill_missing(TripTables(spark, root).green(), "passenger_count", 0)
 
 
-def _fhvhv_split(spark: SparkSession, root: str):
-    raw = TripTables(spark, root).fhvhv()
-    return split_rejects(raw, FHVHV, FHVHV_CHECK_ORDER, keep=("source_file",))
-
-
 def fhvhv_conformed(spark: SparkSession, root: str) -> DataFrame:
     """Typed high-volume for-hire trips; rows that do not parse go to table
-    ``fhvhv_quarantine`` with the first failing column."""
-    accepted, rejected = _fhvhv_split(spark, root)
+    ``fhvhv_quarantine`` with the first failing column. Rows are parsed once."""
+    raw = TripTables(spark, root).fhvhv()
+    path = run_folder(spark, "fhvhv_parsed")
+    flagged = with_reject_reason(raw, FHVHV, FHVHV_CHECK_ORDER).withColumn("rejected", F.col("reason").isNotNull())
+    file_sinks.write_parquet(flagged, path, partition_by=["rejected"])
+    parsed = spark.read.schema(flagged.schema).parquet(path)
+    accepted, rejected = split_flagged(parsed, raw.columns, FHVHV, keep=("source_file",))
     table_sinks.replace_table(rejected, "fhvhv_quarantine")
     return accepted
 
 
 def fhvhv_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Raw high-volume for-hire rows that do not parse, with the first failing column."""
-    return _fhvhv_split(spark, root)[1]
+    return split_rejects(TripTables(spark, root).fhvhv(), FHVHV, FHVHV_CHECK_ORDER, keep=("source_file",))[1]
 
 
 # ---- layout, sinks and sources -----------------------------------------------
@@ -383,14 +396,14 @@ def green_month_to_lake(spark: SparkSession, root: str, year: int = 2020, month:
     """Place one month of green trips in the lake as gzip-compressed Parquet."""
     name = f"green_tripdata_{year:04d}-{month:02d}"
     rows = TripTables(spark, root).green().where(F.col("source_file") == F.lit(f"{name}.csv.gz")).drop("source_file")
-    path = f"{shared_root(spark)}/lake/data/green/{name}.parquet"
-    file_sinks.write_parquet(rows, path, mode="overwrite", compression="gzip")
+    path = f"{run_folder(spark, 'lake')}/data/green/{name}.parquet"
+    file_sinks.write_parquet(rows, path, compression="gzip")
     return spark.read.parquet(path)
 
 
 def fhvhv_even_files(spark: SparkSession, root: str, files: int = 24) -> DataFrame:
     """High-volume for-hire trips written as exactly ``files`` Parquet files."""
-    path = f"{shared_root(spark)}/out/fhvhv_even_files"
+    path = run_folder(spark, "fhvhv_even_files")
     file_sinks.write_even_files(TripTables(spark, root).fhvhv(), path, files)
     return spark.read.parquet(path)
 
@@ -402,19 +415,15 @@ def location_revenue_few_files(spark: SparkSession, root: str, max_files: int =
     coalesced without a shuffle into the final folder.
     """
     staged = monthly_location_revenue_report(spark, root)
-    path = f"{shared_root(spark)}/out/monthly_location_revenue_few_files"
+    path = run_folder(spark, "monthly_location_revenue_few_files")
     file_sinks.write_at_most(staged, path, max_files)
     return spark.read.parquet(path)
 
 
-def zones_to_database(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
-    """Replace database table ``zones`` with the zone lookup, in batches of 100,000 rows.
-
-    Without a URL an in-memory Derby database inside this JVM is used.
-    """
+def zones_to_database(spark: SparkSession, root: str, url: str) -> DataFrame:
+    """Replace table ``zones`` of the database at a JDBC URL with the zone lookup, in batches of 100,000 rows."""
     from tripkit.sources.jdbc import read_jdbc, write_jdbc
 
-    url = url or "jdbc:derby:memory:tripkit;create=true"
     write_jdbc(TripTables(spark, root).zones(), url, "zones", batch_size=100_000)
     return read_jdbc(spark, url, "zones")
 
@@ -460,7 +469,7 @@ def fhvhv_to_csv(spark: SparkSession, root: str, positions=(0, 1, 2, 3, 4, 5)) -
     """Export high-volume for-hire Parquet to CSV with a header, keeping columns by position."""
     from tripkit.sources.csv import read_csv_text
 
-    path = f"{shared_root(spark)}/out/fhvhv_csv"
+    path = run_folder(spark, "fhvhv_csv")
     picked = file_sinks.select_positions(TripTables(spark, root).fhvhv(), list(positions))
     file_sinks.write_csv(picked, path, mode="overwrite")
     return read_csv_text(spark, path)
@@ -484,10 +493,10 @@ def green_predicted_durations(spark: SparkSession, root: str) -> DataFrame:
     return batch_predict(TripTables(spark, root).green(), cols, duration_model, "predicted_duration")
 
 
-def yellow_tip_predictions(spark: SparkSession, root: str, report: dict | None = None) -> DataFrame:
+def yellow_tip_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Train the tip model on 2019 yellow trips, save it, and score 2020 and 2021 trips.
 
-    The held-out errors (model and mean-tip baseline) are put in ``report`` when given.
+    Table ``tip_model_errors`` keeps the held-out errors of the model and of the mean tip.
     """
     from tripkit.plans import scoring
 
@@ -495,11 +504,10 @@ def yellow_tip_predictions(spark: SparkSession, root: str, report: dict | None =
     train = usable.where(F.col("__year") == 2019)
     test = usable.where(F.col("__year").isin(2020, 2021))
     model = scoring.train_tip_model(train)
-    model.write().overwrite().save(f"{shared_root(spark)}/models/tip_model")
-    scored = scoring.score_tips(model, test)
-    if report is not None:
-        train_mean = train.agg(F.avg(F.col("tip_amount").cast("double"))).first()[0]
-        report.update(scoring.tip_model_errors(scored, train_mean))
+    model.write().save(run_folder(spark, "models/tip_model"))
+    scored = file_sinks.snapshot(scoring.score_tips(model, test), "tips")
+    train_mean = train.agg(F.avg(F.col("tip_amount").cast("double"))).first()[0]
+    table_sinks.replace_table(scoring.tip_model_errors(scored, train_mean), "tip_model_errors")
     return scored
 
 

@@ -14,8 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripkit.operators.zones import checked_broadcast, fits_broadcast
-
 UNIQUE, NOT_NULL, RELATIONSHIPS, ACCEPTED = "unique", "not_null", "relationships", "accepted_values"
 WARN, ERROR = "warn", "error"
 
@@ -50,7 +48,7 @@ def not_null_violations(df: DataFrame, col: str) -> DataFrame:
 
 def relationship_violations(df: DataFrame, col: str, parent: DataFrame, parent_field: str) -> DataFrame:
     """Non-NULL values of ``col`` missing from ``parent.parent_field``, with the rows carrying each."""
-    keys = checked_broadcast(parent.select(F.col(parent_field).alias("__parent_key")).distinct())
+    keys = parent.select(F.col(parent_field).alias("__parent_key")).distinct()
     return (
         df.where(F.col(col).isNotNull())
         .join(keys, F.col(col) == F.col("__parent_key"), "left_anti")
@@ -101,10 +99,8 @@ def run_checks(models: Mapping[str, DataFrame], checks: Sequence[Check], parents
                 aggs.append(_row(chk, F.count_distinct(F.when(col.isNotNull() & ~col.isin(list(chk.values)), col))))
             elif chk.check == RELATIONSHIPS:
                 key = f"__parent_{i}"
-                ids = parents[chk.parent].select(F.col(chk.parent_field).alias("__parent_key")).distinct()
-                small = fits_broadcast(ids)
-                ids = ids.withColumnRenamed("__parent_key", key)
-                frame = frame.join(F.broadcast(ids) if small else ids, col == F.col(key), "left")
+                ids = parents[chk.parent].select(F.col(chk.parent_field).alias(key)).distinct()
+                frame = frame.join(ids, col == F.col(key), "left")
                 aggs.append(_row(chk, F.count_if(col.isNotNull() & F.col(key).isNull())))
             else:
                 raise ValueError(f"unknown check {chk.check!r}")

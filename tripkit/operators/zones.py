@@ -1,8 +1,8 @@
 """Lookups against the zone dimension.
 
-The zone lookup is a fixed list of taxi zones (265 rows), so it is broadcast
-to the trip scan instead of shuffling trips. Its size is checked before it is
-broadcast; an unexpectedly large lookup falls back to a shuffled join.
+The zone lookup is a small Parquet table, so Spark broadcasts it to the trip
+scan by itself and trips are not shuffled. No hint is given: Spark reads the
+lookup's size anew for each query and would shuffle a lookup that has grown.
 """
 
 from __future__ import annotations
@@ -10,37 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup that will be broadcast (rows); zone lookups are far smaller.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-_checked: dict[tuple[int, int], bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check runs one small job (it stops reading after ``max_rows + 1``
-    rows) and is remembered per logical plan for the life of the process, so
-    a lookup used in several joins is counted once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _checked:
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast after verifying it has at most ``max_rows`` rows;
-    a larger frame is returned unmarked and joins against it shuffle."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
 
 def known_zones(zones: DataFrame) -> DataFrame:
     """Zones with a real borough ('Unknown' zones excluded)."""
     return zones.where(F.col("Borough") != F.lit("Unknown"))
-
-
-def zone_ids(zones: DataFrame) -> DataFrame:
-    """Distinct zone ids, for membership tests."""
-    return zones.select(F.col("LocationID").alias("__zone_id")).distinct()

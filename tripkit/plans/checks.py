@@ -14,10 +14,12 @@ from tripkit.operators.quality import (
     WARN,
     Check,
     accepted_values_violations,
+    errors,
     relationship_violations,
     run_checks,
     unique_violations,
 )
+from tripkit.sinks.tables import replace_table
 
 PAYMENT_CODES = (1, 2, 3, 4, 5, 6)
 
@@ -46,6 +48,16 @@ def project_suite(stage_green: DataFrame, stage_yellow: DataFrame, mart: DataFra
     return run_checks(models, PROJECT_CHECKS, {"zone_lookup": zones})
 
 
+def stored_suite(stage_green: DataFrame, stage_yellow: DataFrame, mart: DataFrame, zones: DataFrame) -> tuple[DataFrame, str]:
+    """Run the tests and keep the report as table ``data_test_results`` and the overall
+    result, 'failed' when an error-severity test has failures, as ``data_test_status``."""
+    report = replace_table(project_suite(stage_green, stage_yellow, mart, zones), "data_test_results")
+    failed = len(errors(report))
+    status = "failed" if failed else "success"
+    replace_table(report.sparkSession.createDataFrame([(status, failed)], "status string, failed_tests int"), "data_test_status")
+    return report, status
+
+
 def duplicate_trip_keys(staged: DataFrame) -> DataFrame:
     """Trip keys occurring more than once."""
     return unique_violations(staged, "tripid")

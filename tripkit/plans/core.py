@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.columns import month_start
 from tripkit.operators.unions import tag
-from tripkit.operators.zones import checked_broadcast, known_zones
+from tripkit.operators.zones import known_zones
 from tripkit.plans.staging import STAGE_GREEN_SQL, STAGE_YELLOW_SQL, STAGED_COLUMNS
 from tripkit.schemas import AMOUNTS
 
@@ -33,11 +33,11 @@ def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFra
     """Staged green and yellow trips stacked, keeping trips whose pickup and
     dropoff zones both exist with a known borough, with their names attached.
 
-    The zone lookup is broadcast twice (pickup and dropoff roles); trips are
-    never shuffled for the join.
+    The zone lookup is joined twice, for pickup and dropoff; it is small enough
+    for Spark to broadcast, so trips are not shuffled for it.
     """
     trips = tag(green_staged, "Green").unionByName(tag(yellow_staged, "Yellow"))
-    known = checked_broadcast(known_zones(zones).select("LocationID", "Borough", "Zone"))
+    known = known_zones(zones).select("LocationID", "Borough", "Zone")
     pu = known.select(F.col("LocationID").alias("__pu"), F.col("Borough").alias("pickup_borough"), F.col("Zone").alias("pickup_zone"))
     do = known.select(F.col("LocationID").alias("__do"), F.col("Borough").alias("dropoff_borough"), F.col("Zone").alias("dropoff_zone"))
     return (
@@ -49,7 +49,7 @@ def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFra
 
 def fact_fhv_trips(fhv: DataFrame, zones: DataFrame) -> DataFrame:
     """For-hire trips whose pickup zone is a known zone; the dropoff is not checked."""
-    known = checked_broadcast(known_zones(zones).select(F.col("LocationID").alias("__pu")))
+    known = known_zones(zones).select(F.col("LocationID").alias("__pu"))
     return fhv.join(known, F.col("PULocationID") == F.col("__pu"), "left_semi").select(
         "dispatching_base_num", "pickup_datetime", "dropoff_datetime", "PULocationID",
         "DOLocationID", "SR_Flag", "Affiliated_base_number",
@@ -127,7 +127,7 @@ WHERE PULocationID IN (SELECT LocationID FROM zone_lookup WHERE Borough <> 'Unkn
 def revenue_sql(source: str, zone: str, trip_count: bool) -> str:
     """Reference SQL (DuckDB) of a monthly revenue report over ``source``."""
     sums = ",\n  ".join(
-        [f"SUM({'fare_amount'}) AS revenue_monthly_fare"]
+        ["SUM(fare_amount) AS revenue_monthly_fare"]
         + [f"SUM({a}) AS revenue_monthly_{a}" for a in AMOUNTS[1:]]
     )
     count = "  CAST(COUNT(*) AS BIGINT) AS total_monthly_trips,\n" if trip_count else ""

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.columns import duration_hours, parse_timestamp
-from tripkit.operators.zones import checked_broadcast
 
 
 def _ts(text: str):
@@ -55,8 +54,8 @@ def trips_by_passenger_count(trips: DataFrame, day: str = "2019-01-01", counts=(
 
 def top_tip_dropoff_zone(trips: DataFrame, zones: DataFrame, pickup_zone: str = "Birch Gardens") -> DataFrame:
     """For trips from an exactly named pickup zone, the dropoff zone name with the largest single tip."""
-    pu = checked_broadcast(zones.where(F.col("Zone") == F.lit(pickup_zone)).select(F.col("LocationID").alias("__pu")))
-    do = checked_broadcast(zones.select(F.col("LocationID").alias("__do"), F.col("Zone").alias("do_zone")))
+    pu = zones.where(F.col("Zone") == F.lit(pickup_zone)).select(F.col("LocationID").alias("__pu"))
+    do = zones.select(F.col("LocationID").alias("__do"), F.col("Zone").alias("do_zone"))
     best = (
         trips.join(pu, F.col("PULocationID") == F.col("__pu"), "left_semi")
         .join(do, F.col("DOLocationID") == F.col("__do"), "inner")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tripkit.functions.columns import hour_start, integral, money, month_start, payment_description
 from tripkit.operators.unions import union_common
-from tripkit.operators.zones import checked_broadcast
 from tripkit.plans.core import revenue_measures, revenue_sql
 from tripkit.schemas import AMOUNTS, TIME_COLUMNS
 
@@ -86,7 +85,7 @@ def hourly_service_comparison(green_hourly: DataFrame, yellow_hourly: DataFrame,
 def hourly_revenue_with_zones(comparison: DataFrame, zones: DataFrame) -> DataFrame:
     """Attach zone attributes to the comparison and drop both ids; the name column stays.
     Zones missing from the lookup drop; Unknown zones stay."""
-    z = checked_broadcast(zones.select(F.col("LocationID").alias("__id"), "Borough", "Zone", "service_zone"))
+    z = zones.select(F.col("LocationID").alias("__id"), "Borough", "Zone", "service_zone")
     keyed = comparison.withColumnRenamed("zone", "__zone")
     return keyed.join(z, F.col("__zone") == F.col("__id"), "inner").select(
         "hour", "green_amount", "green_number_records", "yellow_amount", "yellow_number_records",
@@ -102,7 +101,7 @@ def zone_traffic(trips: DataFrame, zones: DataFrame, location: str = "PULocation
     side), so only one row per id and task reaches the join and final count.
     """
     per_id = trips.groupBy(integral(location, "bigint").alias("__id")).agg(F.count(F.lit(1)).alias("__n"))
-    z = checked_broadcast(zones.select(F.col("LocationID").alias("__zid"), F.col("Zone")))
+    z = zones.select(F.col("LocationID").alias("__zid"), F.col("Zone"))
     return (
         per_id.join(z, F.col("__id") == F.col("__zid"), "inner")
         .groupBy(F.col("Zone").alias("distinct_zone"))
@@ -223,8 +222,8 @@ SQL_OVER_VIEW_SQL = "SELECT PULocationID, CAST(COUNT(*) AS BIGINT) AS trips FROM
 def with_pickup_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips with their pickup borough and zone name attached by a left join:
     trips whose pickup id is missing from the lookup (or NULL) stay, with NULL names."""
-    z = checked_broadcast(zones.select(F.col("LocationID").alias("__pu"),
-                                       F.col("Borough").alias("pickup_borough"), F.col("Zone").alias("pickup_zone")))
+    z = zones.select(F.col("LocationID").alias("__pu"),
+                                       F.col("Borough").alias("pickup_borough"), F.col("Zone").alias("pickup_zone"))
     return trips.join(z, F.col("PULocationID") == F.col("__pu"), "left").drop("__pu")
 
 

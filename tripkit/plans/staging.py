@@ -64,10 +64,12 @@ def stage_fhv(raw: DataFrame) -> DataFrame:
 
 def trial_limit(staged: DataFrame, enabled: bool, rows: int = 100) -> DataFrame:
     """Cap a staging model for a trial build. The cap is a top-k on the model's
-    key, so the rows returned are the same on every run."""
+    key, so the rows returned are the same on every run; for-hire trips have no key
+    and are ordered by all their columns."""
     if not enabled:
         return staged
-    return staged.orderBy(F.col("vendorid").asc_nulls_last(), F.col("pickup_datetime").asc_nulls_last()).limit(rows)
+    key = ["vendorid", "pickup_datetime"] if "vendorid" in staged.columns else staged.columns
+    return staged.orderBy(*[F.col(c).asc_nulls_last() for c in key]).limit(rows)
 
 
 def _staging_sql(table: str, prefix: str, ratecode: str) -> str:

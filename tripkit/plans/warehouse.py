@@ -10,11 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.observation import Observation
 
-from tripkit.operators.quality import errors
 from tripkit.plans import checks, core, staging
+from tripkit.sinks.files import snapshot
 from tripkit.sinks.tables import replace_table
 from tripkit.sources.catalog import replace_view
 from tripkit.sources.tables import TripTables
@@ -29,7 +27,8 @@ class WarehouseBuild:
 
 def build_warehouse(spark: SparkSession, tables: TripTables, test_run: bool = False) -> WarehouseBuild:
     """Build every model and run the data tests; returns rows per model,
-    the test report and the overall status ('success' or 'failed')."""
+    the test report and the overall status ('success' or 'failed'), which table
+    ``build_status`` keeps. A test run caps every staging model at 100 rows."""
     counts: list[tuple[str, str, int]] = []
 
     seed = replace_table(tables.zones(), "zone_seed")
@@ -37,29 +36,26 @@ def build_warehouse(spark: SparkSession, tables: TripTables, test_run: bool = Fa
 
     sg = replace_view(spark, "stg_green_tripdata", staging.trial_limit(staging.stage_green(tables.green()), test_run))
     sy = replace_view(spark, "stg_yellow_tripdata", staging.trial_limit(staging.stage_yellow(tables.yellow()), test_run))
-    sf = replace_view(spark, "stg_fhv_tripdata", staging.stage_fhv(tables.fhv()))
+    sf = replace_view(spark, "stg_fhv_tripdata", staging.trial_limit(staging.stage_fhv(tables.fhv()), test_run))
+    # the facts and the tests read one stored copy of the staged rows
+    sg, sy = snapshot(sg, "stage_green"), snapshot(sy, "stage_yellow")
 
     dim = replace_table(core.dim_zones(seed), "dim_zones")
 
-    # Staged rows are counted while the facts are written, not by a second pass.
-    g_obs, y_obs = Observation("stage_green_rows"), Observation("stage_yellow_rows")
-    sg_counted = sg.observe(g_obs, F.count(F.lit(1)).alias("rows"))
-    sy_counted = sy.observe(y_obs, F.count(F.lit(1)).alias("rows"))
-    fact = replace_table(core.fact_trips(sg_counted, sy_counted, seed), "fact_trips")
-    counts.append(("stage_green", "view", int(g_obs.get["rows"])))
-    counts.append(("stage_yellow", "view", int(y_obs.get["rows"])))
+    fact = replace_table(core.fact_trips(sg, sy, seed), "fact_trips")
+    counts.append(("stage_green", "view", sg.count()))
+    counts.append(("stage_yellow", "view", sy.count()))
     counts.append(("stage_fhv", "view", sf.count()))
     counts.append(("dim_zones", "table", dim.count()))
     counts.append(("fact_trips", "table", fact.count()))
 
-    fhv_fact = replace_table(core.fact_fhv_trips(tables.fhv(), seed), "fact_fhv_trips")
+    fhv_fact = replace_table(core.fact_fhv_trips(sf, seed), "fact_fhv_trips")
     counts.append(("fact_fhv_trips", "table", fhv_fact.count()))
 
     mart = replace_table(core.monthly_zone_revenue(fact), "dm_monthly_zone_revenue")
     counts.append(("monthly_zone_revenue", "table", mart.count()))
 
-    report = checks.project_suite(sg, sy, mart, seed)
-    report_table = replace_table(report, "data_test_results")
-    status = "failed" if errors(report_table) else "success"
+    report_table, status = checks.stored_suite(sg, sy, mart, seed)
+    replace_table(spark.createDataFrame([(status, test_run)], "status string, test_run boolean"), "build_status")
     models = spark.createDataFrame(counts, "model string, materialization string, rows bigint")
     return WarehouseBuild(models=models, checks=report_table, status=status)

@@ -67,8 +67,6 @@ FHVHV = _struct([
     ("dropoff_datetime", TS), ("PULocationID", I), ("DOLocationID", I), ("SR_Flag", I),
 ])
 
-FHVHV_TEXT = _struct([(f.name, S) for f in FHVHV.fields])
-
 ZONES = _struct([("LocationID", L), ("Borough", S), ("Zone", S), ("service_zone", S)])
 
 SERVICES = {"green": GREEN, "yellow": YELLOW, "fhv": FHV, "fhvhv": FHVHV}

@@ -28,10 +28,11 @@ def shared_root(spark: SparkSession) -> str:
         sc = None
     base = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
+        if sc and not sc.master.startswith("local") or not sc:
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         base = tempfile.mkdtemp(prefix="tripkit-")
-        if sc:
-            sc.setCheckpointDir(base)
-            base = sc.getCheckpointDir() or base
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir() or base
     root = base.rstrip("/") + "/tripkit"
     spark.conf.set(_ROOT_KEY, root)
     return root
@@ -43,8 +44,14 @@ def run_folder(spark: SparkSession, kind: str) -> str:
 
 
 def table_path(spark: SparkSession, name: str) -> str:
-    """Storage location of a catalog table that tripkit writes."""
-    return f"{shared_root(spark)}/warehouse/{name}"
+    """A new storage location for a catalog table that tripkit writes.
+
+    Tables go under the folder in ``tripkit.tables.dir`` if that is set, else under
+    the shared root. Each time a table is replaced it gets a new location, so frames
+    that read the old version stay valid.
+    """
+    root = spark.conf.get("tripkit.tables.dir", None) or f"{shared_root(spark)}/warehouse"
+    return f"{root}/{name}/{uuid.uuid4().hex[:12]}"
 
 
 def local_session(app: str = "tripkit", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:

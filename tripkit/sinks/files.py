@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from tripkit.functions.columns import TIMESTAMP_TEXT
+from tripkit.session import run_folder
 
 
 def write_parquet(
@@ -40,6 +41,13 @@ def write_parquet_counted(df: DataFrame, path: str, **kwargs) -> int:
     return int(obs.get.get("rows", 0))
 
 
+def snapshot(df: DataFrame, name: str) -> DataFrame:
+    """Store a frame under the shared root and read it back, so that several uses compute it once."""
+    path = run_folder(df.sparkSession, f"snapshots/{name}")
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def write_even_files(df: DataFrame, path: str, files: int, mode: str = "overwrite") -> None:
     """Exactly ``files`` Parquet files of near-equal row counts (round-robin shuffle)."""
     df.repartition(files).write.mode(mode).parquet(path)

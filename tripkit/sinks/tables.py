@@ -12,10 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
-from tripkit.session import table_path
+from tripkit.session import run_folder, table_path
+
+# The database that holds managed tables.
+MANAGED_DATABASE = "tripkit_managed"
 
 # A warehouse table may have at most this many partitions.
 MAX_PARTITIONS = 4000
+# A table's rows may be clustered by at most this many columns.
+MAX_CLUSTER_COLUMNS = 4
+# Rows that one task sorts and writes when a table is laid out.
+ROWS_PER_TASK = 2_000_000
 
 
 def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None, path: str | None = None) -> DataFrame:
@@ -28,6 +35,14 @@ def replace_table(df: DataFrame, name: str, partition_by: Sequence[str] | None =
     return spark.table(name)
 
 
+def managed_table(df: DataFrame, name: str) -> DataFrame:
+    """Create or replace a table whose files belong to the catalog and go when it is dropped."""
+    spark = df.sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {MANAGED_DATABASE} LOCATION '{run_folder(spark, 'managed')}'")
+    df.write.mode("overwrite").saveAsTable(f"{MANAGED_DATABASE}.{name}")
+    return spark.table(f"{MANAGED_DATABASE}.{name}")
+
+
 def append_table(df: DataFrame, name: str, partition_by: Sequence[str] | None = None) -> int:
     """Append rows to a table (creating it if absent) and return the rows appended,
     counted in the same job as the write."""
@@ -35,7 +50,8 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] | None =
     obs = Observation("appended_rows")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     if spark.catalog.tableExists(name):
-        counted.write.insertInto(name, overwrite=False)
+        # insertInto goes by position
+        counted.select(*spark.table(name).columns).write.insertInto(name, overwrite=False)
     else:
         w = counted.write.mode("append").option("path", table_path(spark, name))
         if partition_by:
@@ -44,9 +60,10 @@ def append_table(df: DataFrame, name: str, partition_by: Sequence[str] | None =
     return int(obs.get.get("rows", 0))
 
 
-def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) -> int:
-    """Replace only the partitions present in ``df`` (dynamic overwrite); other
-    partitions are untouched, so reruns are idempotent. Returns rows written."""
+def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str], periods: Sequence[Sequence] = ()) -> int:
+    """Replace the partitions present in ``df`` (dynamic overwrite) and empty those
+    of ``periods`` that it has no rows for; other partitions are untouched, so
+    reruns are idempotent. Returns rows written."""
     spark = df.sparkSession
     obs = Observation("replaced_rows")
     counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
@@ -56,9 +73,14 @@ def replace_partitions(df: DataFrame, name: str, partition_by: Sequence[str]) ->
         before = spark.conf.get(key)
         spark.conf.set(key, "dynamic")
         try:
-            counted.write.insertInto(name, overwrite=True)
+            counted.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
         finally:
             spark.conf.set(key, before)
+        written = {tuple(row) for row in df.select(*partition_by).distinct().collect()} if periods else set()
+        for period in periods:
+            if tuple(period) not in written:
+                values = ", ".join(f"`{c}` = {v!r}" for c, v in zip(partition_by, period, strict=True))
+                spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({values})")
     else:
         (
             counted.write.mode("overwrite")
@@ -138,13 +160,17 @@ def clustered_table(
     columns. Each task sorts its rows before writing, so within a partition a
     cluster value's rows are contiguous in file order.
 
-    The number of write tasks is explicit (default: the session's shuffle
-    partitions) so that adaptive execution does not merge a small layout into
-    one task that would write every partition's files in sequence.
+    The number of write tasks follows the number of rows (``ROWS_PER_TASK``) and is
+    at least the session's shuffle partitions. It is explicit so that adaptive
+    execution does not merge a small layout into one task that would write every
+    partition's files in sequence.
     """
     spark = df.sparkSession
+    check_partition_count(df, [partition_col])
+    if len(cluster_by) > MAX_CLUSTER_COLUMNS:
+        raise ValueError(f"at most {MAX_CLUSTER_COLUMNS} clustering columns are allowed")
     keys = [partition_col, *cluster_by, *tie_break]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_TASK))
     laid_out = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
         *[F.col(k).asc_nulls_first() for k in [partition_col, *cluster_by]]
     )

@@ -41,10 +41,11 @@ def catalog_scan(spark: SparkSession, name: str) -> DataFrame:
 
 
 def replace_view(spark: SparkSession, name: str, query: str | DataFrame) -> DataFrame:
-    """Keep a model as a view: SQL text becomes a persistent-catalog view when the
-    catalog supports it, a DataFrame becomes a temporary view. No data is copied."""
+    """Keep a model as a view: SQL text over catalog tables becomes a stored view that
+    other sessions see, a DataFrame becomes a temporary view. No data is copied."""
     if isinstance(query, str):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS {query}")
+        spark.catalog.dropTempView(name)
+        spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
     else:
         query.createOrReplaceTempView(name)
     return spark.table(name)

@@ -44,6 +44,16 @@ def start_hourly_revenue(spark: SparkSession, source: str, schema: StructType, l
     return writer.start()
 
 
+def compact_log(spark: SparkSession, log: str, target: str) -> None:
+    """Write the latest change of each key to a new folder, which a restarted stream can go on with.
+
+    Run it while the stream is stopped; batch ids are kept, so later changes still win.
+    """
+    changes = spark.read.parquet(log)
+    latest = changes.groupBy("hour", "zone").agg(F.max("batch_id").alias("batch_id"), F.max_by(F.struct("amount", "number_records"), "batch_id").alias("v"))
+    latest.select("hour", "zone", "v.*", "batch_id").repartition("batch_id").write.partitionBy("batch_id").parquet(target)
+
+
 def current_hourly_revenue(spark: SparkSession, log: str) -> DataFrame:
     """The latest totals per (hour, zone) from the change log."""
     changes = spark.read.parquet(log)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripkit.operators import cleaning, layout
 from tripkit.operators.conform import split_flagged, split_rejects, with_reject_reason
 from tripkit.operators.dedup import dedup_on_pickup
-from tripkit.plans import checks, core, questions, reports, staging
+from tripkit.plans import checks, core, demand, questions, reconcile, reports, staging
 from tripkit.schemas import FHVHV
 from tripkit.session import run_folder
 from tripkit.sinks import files as file_sinks
@@ -174,6 +174,64 @@ def hourly_revenue_with_zones_report(spark: SparkSession, root: str) -> DataFram
     return _report(reports.hourly_revenue_with_zones(hourly_comparison_frame(spark, root), t.zones()), "hourly_revenue_with_zones")
 
 
+def hourly_revenue_by_zone_name_report(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly green and yellow revenue side by side per zone name, written as Parquet."""
+    zones = TripTables(spark, root).zones()
+    return _report(reports.hourly_revenue_by_zone_name(_hourly(spark, root, "green"), _hourly(spark, root, "yellow"), zones), "hourly_revenue_by_zone_name")
+
+
+def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """The largest number of taxi trips under way at once, per service and day."""
+    t = TripTables(spark, root)
+    return demand.peak_trips_in_progress(staging.stage_green(t.green()), staging.stage_yellow(t.yellow()))
+
+
+def monthly_service_share(spark: SparkSession, root: str) -> DataFrame:
+    """How each zone's pickups split between taxis and for-hire services, month by month."""
+    t = TripTables(spark, root)
+    services = {name: t.trips(name) for name in ("yellow", "green", "fhv", "fhvhv")}
+    for name in ("yellow", "green"):
+        services[name] = reports.with_common_times(services[name], name)
+    return demand.monthly_service_share(services, t.zones())
+
+
+def zone_pair_travel(spark: SparkSession, root: str) -> DataFrame:
+    """Typical duration and price of a taxi trip between each pair of zones."""
+    return demand.zone_pair_travel(fact_trips_frame(spark, root))
+
+
+def december_zone_demand(spark: SparkSession, root: str, start: str = "2021-12-01", end: str = "2022-01-01") -> DataFrame:
+    """Hourly taxi pickups forecast for every zone from trips before `start`.
+
+    Tables ``zone_demand_model`` and ``zone_demand_errors`` keep the model and its errors.
+    """
+    t = TripTables(spark, root)
+    pickups = t.green().select(F.col("PULocationID").alias("LocationID"), F.col("lpep_pickup_datetime").alias("at")).union(
+        t.yellow().select("PULocationID", "tpep_pickup_datetime"))
+    model = table_sinks.replace_table(demand.train_zone_demand(pickups, t.zones(), start), "zone_demand_model")
+    forecast = file_sinks.snapshot(demand.forecast_zone_demand(model, pickups, t.zones(), start, end), "zone_demand")
+    table_sinks.replace_table(demand.forecast_errors(forecast), "zone_demand_errors")
+    return forecast.drop("naive_pickups")
+
+
+def monthly_files_report(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded rows of all services against the monthly files of 2019 to 2021.
+
+    The report is returned even when files are missing; table
+    ``monthly_files_status`` then says 'failed'.
+    """
+    t = TripTables(spark, root)
+    pickups = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime", "fhvhv": "pickup_datetime"}
+    report = None
+    for service, pickup in pickups.items():
+        files = reconcile.reconcile_files(t.trips(service), service, pickup, (2019, 2020, 2021))
+        report = files if report is None else report.unionByName(files)
+    report = file_sinks.snapshot(report, "monthly_files")
+    missing = F.count_if(F.col("status") == "missing")
+    table_sinks.replace_table(report.agg(F.when(missing > 0, "failed").otherwise("success").alias("status"), missing.alias("missing_files")), "monthly_files_status")
+    return report
+
+
 def zone_traffic_frame(spark: SparkSession, root: str) -> DataFrame:
     t = TripTables(spark, root)
     return reports.zone_traffic(t.fhvhv(), t.zones())

@@ -82,6 +82,30 @@ def hourly_service_comparison(green_hourly: DataFrame, yellow_hourly: DataFrame,
     return out
 
 
+def hourly_revenue_by_zone_name(green_hourly: DataFrame, yellow_hourly: DataFrame, zones: DataFrame) -> DataFrame:
+    """Both services' hourly measures side by side, summed per zone name. A service
+    without trips in an hour has NULLs there; trips from unlisted ids drop."""
+    sides = None
+    for service, hourly in (("green", green_hourly), ("yellow", yellow_hourly)):
+        side = hourly.withColumnsRenamed({"amount": f"{service}_amount", "number_records": f"{service}_number_records"})
+        sides = side if sides is None else sides.unionByName(side, allowMissingColumns=True)
+    measures = ["green_amount", "green_number_records", "yellow_amount", "yellow_number_records"]
+    named = sides.withColumnRenamed("zone", "__id").join(zones.select("LocationID", "Zone"), F.col("__id") == F.col("LocationID"))
+    return named.groupBy("hour", "Zone").agg(*(F.sum(m).alias(m) for m in measures))
+
+
+# Reference SQL (DuckDB) for hourly revenue per zone name.
+HOURLY_REVENUE_BY_ZONE_NAME_SQL = """
+WITH t AS (
+  SELECT lpep_pickup_datetime AS t, PULocationID AS id, CAST(ROUND(total_amount, 9) AS DECIMAL(38,9)) AS a, 'g' AS s FROM green_trips
+  UNION ALL SELECT tpep_pickup_datetime, PULocationID, CAST(ROUND(total_amount, 9) AS DECIMAL(38,9)), 'y' FROM yellow_trips)
+SELECT CAST(date_trunc('hour', t) AS TIMESTAMP) AS hour, Zone,
+  SUM(a) FILTER (WHERE s = 'g') AS green_amount, NULLIF(COUNT(*) FILTER (WHERE s = 'g'), 0) AS green_number_records,
+  SUM(a) FILTER (WHERE s = 'y') AS yellow_amount, NULLIF(COUNT(*) FILTER (WHERE s = 'y'), 0) AS yellow_number_records
+FROM t JOIN zone_lookup ON id = LocationID WHERE t >= TIMESTAMP '2020-01-01' GROUP BY 1, 2
+"""
+
+
 def hourly_revenue_with_zones(comparison: DataFrame, zones: DataFrame) -> DataFrame:
     """Attach zone attributes to the comparison and drop both ids; the name column stays.
     Zones missing from the lookup drop; Unknown zones stay."""

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.hashing import SPACE_AND_PUNCTUATION, mix, text_slices, word_hashes
 from tripkit.llm.seen import contains, seen_filter
-from tripkit.llm.storage import stored
+from tripkit.llm.storage import bound_batches, stored
 
 MASKS = ("1110111", "11011011", "110100111", "1100101011")
 
@@ -73,6 +73,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
     Other columns are ignored. An empty table on either side gives no rows.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
 
     def words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; longer texts are handled alone.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 #: Bytes that end a word: white space, and white space with ASCII punctuation.
 SPACE = np.zeros(256, dtype=bool)

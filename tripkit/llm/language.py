@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripkit.llm.storage import bound_batches
+
 #: What a text without a letter, or null, is called.
 UNDETERMINED = "und"
 
@@ -29,6 +31,7 @@ def language_dictionaries(labelled: DataFrame, documents: int = 128, excerpt: in
     random texts per language, cut to `size` bytes. Rows without text or language
     are skipped. An empty table gives no dictionaries.
     """
+    bound_batches(labelled.sparkSession)
     rows = labelled.select(F.col(language_column).alias("lang"), F.substring(text_column, 1, excerpt).alias("text"), F.xxhash64(id_column, text_column).alias("draw"))
     first = Window.partitionBy("lang").orderBy("draw", "text")
     sample = rows.where("lang is not null and trim(text) <> ''").withColumn("n", F.row_number().over(first)).where(F.col("n") <= documents)

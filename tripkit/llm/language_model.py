@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.hashing import mix, text_slices, word_hashes
 from tripkit.llm.seen import bits_for_words, contains, seen_filter
-from tripkit.llm.storage import stored
+from tripkit.llm.storage import bound_batches, stored
 
 #: The token that ends each text, and that comes before its first word.
 END = np.uint64(0x8A91A6D40BF42040)
@@ -34,9 +34,9 @@ CLASSES = 48
 #: One in so many words and pairs is used to learn the weights.
 WEIGHT_SHARE = 16
 #: Tokens whose counts are gathered by one task.
-TASK_TOKENS = 6_000_000
+TASK_TOKENS = 10_000_000
 #: A task counts its words and pairs in so many portions, which bounds its memory.
-PORTIONS = 8
+PORTIONS = 20
 #: Steps per factor of two in which probabilities are rounded while the weights are learned.
 STEPS = 4
 
@@ -265,6 +265,7 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
     An empty table gives no rows.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     id_type = docs.schema[id_column].dataType.simpleString()
 

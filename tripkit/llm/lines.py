@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.llm.seen import contains, seen_filter
+from tripkit.llm.storage import bound_batches
 
 WHITE_SPACE = " \t\n\v\f\r"
 
@@ -49,13 +50,15 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 5, least_chars: in
     table gives no rows. `filter_bits` sets the size of the filters; about twenty
     bits for each distinct line keep unshared lines out of the shuffle.
     """
+    spark = docs.sparkSession
+    bound_batches(spark)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
     def line_hashes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for text in batch.column(0):
             yield _hashes(_digests(text.as_py(), least_chars))
 
-    repeated = docs.sparkSession.sparkContext.broadcast(seen_filter(texts.select("text"), line_hashes, times=2, bits=filter_bits))
+    repeated = spark.sparkContext.broadcast(seen_filter(texts.select("text"), line_hashes, times=2, bits=filter_bits))
 
     def suspects(texts: pa.Array) -> pa.Array:
         rows = []

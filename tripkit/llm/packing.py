@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from tripkit.llm.storage import bound_batches
+
 #: Splits text before byte-pair merging, as the vocabulary expects.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -165,6 +167,7 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, window: int =
     are documents of their own. Other columns are ignored. An empty table gives
     no rows.
     """
+    bound_batches(docs.sparkSession)
     with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         shared_vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
     id_type = docs.schema[id_column].dataType

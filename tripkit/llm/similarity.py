@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.components import connected_components
 from tripkit.llm.hashing import distinct_per_text, mix, ngram_hashes, text_slices, word_hashes
-from tripkit.llm.seen import contains, seen_filter
-from tripkit.llm.storage import stored
+from tripkit.llm.seen import bits_for_words, contains, seen_filter
+from tripkit.llm.storage import bound_batches, stored
 
 #: An n-gram found in so many documents of one Arrow batch is common.
 COMMON = 8
 #: N-grams in a block of documents that are compared with each other.
-BLOCK_NGRAMS = 2_000_000
+BLOCK_NGRAMS = 300_000
 #: Ranges of the n-gram order that the suffix filter counts separately.
 RANGES = 16
 
@@ -128,7 +128,7 @@ def similar_groups(sets: list[np.ndarray], sides: np.ndarray, least: Fraction) -
     return group
 
 
-def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float = 0.8, filter_bits: int = 1 << 29, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float = 0.8, most_filter_bits: int = 1 << 29, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Put documents into one group when a chain of similar documents connects them.
 
     A document's set holds its distinct runs of `words` words, or its whole word
@@ -139,11 +139,12 @@ def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float =
 
     Null texts and texts without words have an empty set and a group of their own.
     Rows that repeat an id are compared each by its own text and share their links. Other columns are
-    ignored. An empty table gives no rows. `filter_bits` sizes the filter of
-    n-grams that occur more than once; when the corpus outgrows it, more of each
-    prefix is shuffled and the result stays the same.
+    ignored. An empty table gives no rows. The filter of n-grams
+    that occur more than once grows with the texts up to `most_filter_bits`; beyond
+    that more of each prefix is shuffled and the result stays the same.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     least = Fraction(least_similarity).limit_denominator(10_000)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
@@ -156,7 +157,7 @@ def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float =
         values, counts = np.unique(np.concatenate(found or [np.zeros(0, dtype=np.uint64)]), return_counts=True)
         yield values[counts >= COMMON]
 
-    repeated = spark.sparkContext.broadcast(seen_filter(texts.select("text"), all_ngrams, times=2, bits=filter_bits))
+    repeated = spark.sparkContext.broadcast(seen_filter(texts.select("text"), all_ngrams, times=2, bits=bits_for_words(texts.select("text"), most_filter_bits)))
     common = spark.sparkContext.broadcast(seen_filter(texts.select("text"), common_ngrams, times=1, bits=1 << 24))
 
     def rare_first(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tripkit.llm.hashing import Texts, mix, power_table, text_slices
 from tripkit.llm.seen import bits_for_words, contains, seen_filter
+from tripkit.llm.storage import bound_batches
 from tripkit.llm.suffixes import suffix_order
 
 #: Bytes of an anchor.
@@ -110,6 +111,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "
     no rows. `window` must be at least 24.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("rank"))
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:

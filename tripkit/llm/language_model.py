@@ -280,7 +280,7 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
     words = stored(rows.where("training").select("text").mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
     totals = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
     frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
-    hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy().astype(np.int64)
     order = np.argsort(hashes)
     known = Counts(hashes[order], counts[order], totals["tokens"] or 0, totals["types"])
     shared = spark.sparkContext.broadcast(known)

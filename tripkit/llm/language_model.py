@@ -80,6 +80,7 @@ def learn_weights(cells: np.ndarray, amounts: np.ndarray, types: int, rounds: in
     Each cell is (context class, rounded share after the context, rounded share of
     all tokens) as `_cell` packs them, with the number of occurrences in it.
     """
+    cells = cells.astype(np.int64)
     kind, after, share = cells >> 20, cells >> 10 & 1023, cells & 1023
     value = lambda step: np.where(step > 0, 2.0 ** ((1 - step) / STEPS), 0.0)
     parts = np.stack([value(after), value(share), np.full(len(cells), 1 / (types + 1))], axis=1)
@@ -88,7 +89,7 @@ def learn_weights(cells: np.ndarray, amounts: np.ndarray, types: int, rounds: in
     for _ in range(rounds):
         credit = parts * weights[kind]
         credit *= (amounts / np.maximum(credit.sum(axis=1), 1e-300))[:, None]
-        totals = np.stack([np.bincount(kind, credit[:, k], CLASSES) for k in range(3)], axis=1)
+        totals = np.stack([np.bincount(kind, credit[:, k], CLASSES) for k in range(3)], axis=1).astype(float)
         # one occurrence in a hundred thousand, at least, is left to unseen words
         totals[:, 2] += 1e-5 * totals.sum(axis=1)
         seen = totals.sum(axis=1) > 0

@@ -51,11 +51,11 @@ PEAK_TRIPS_SQL = """
 WITH t AS (SELECT * FROM trips WHERE dropoff_datetime > pickup_datetime),
 days AS (SELECT DISTINCT service_type, CAST(UNNEST(generate_series(date_trunc('day', pickup_datetime),
            date_trunc('day', dropoff_datetime - INTERVAL 1 SECOND), INTERVAL 1 DAY)) AS TIMESTAMP) AS day FROM t),
-points AS (SELECT service_type, day, day AS at FROM days
+points AS (SELECT service_type, day, day AS moment FROM days
            UNION SELECT service_type, date_trunc('day', pickup_datetime), pickup_datetime FROM t),
-counted AS (SELECT p.service_type, p.day, p.at, COUNT(*) AS n FROM points p JOIN t
-            ON t.service_type = p.service_type AND t.pickup_datetime <= p.at AND t.dropoff_datetime > p.at GROUP BY ALL)
-SELECT service_type, CAST(day AS DATE) AS day, CAST(MAX(n) AS BIGINT) AS peak_trips, arg_min(at, (-n, at)) AS peak_at
+counted AS (SELECT p.service_type, p.day, p.moment, COUNT(*) AS n FROM points p JOIN t
+            ON t.service_type = p.service_type AND t.pickup_datetime <= p.moment AND t.dropoff_datetime > p.moment GROUP BY ALL)
+SELECT service_type, CAST(day AS DATE) AS day, CAST(MAX(n) AS BIGINT) AS peak_trips, arg_min(moment, ROW(-n, moment)) AS peak_at
 FROM counted GROUP BY service_type, day
 """
 

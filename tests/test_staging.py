@@ -92,10 +92,10 @@ def test_fact_drops_unknown_missing_and_null_dropoffs(spark):
     assert len(got) == 1 and got[0]["dropoff_zone"] == "Twin" and got[0]["service_type"] == "Green"
 
 
-def test_fact_plan_broadcasts_zones(spark):
+def test_fact_plan_broadcasts_zones(spark, sf0001):
     g = staging.stage_green(spark.createDataFrame([], GREEN))
     y = staging.stage_yellow(spark.createDataFrame([], YELLOW))
-    plan = core.fact_trips(g, y, _zones(spark))._jdf.queryExecution().executedPlan().toString()
+    plan = core.fact_trips(g, y, spark.read.parquet(f"{sf0001}/zone_lookup.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") >= 2 and "SortMergeJoin" not in plan
 
 

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 #: Sections into which the bits are dealt for merging.
 SECTIONS = 64
-#: Hashes that a task gathers before it hands its marks on.
-HELD_HASHES = 1_000_000
+#: A task hands its marks on when it has one hash for so many bits of the filter, or ends.
+BITS_PER_HELD_HASH = 512
+#: Hashes that a task gathers at least.
+LEAST_HELD_HASHES = 100_000
 
 
 def bits_for_words(texts: DataFrame, most: int = 1 << 29) -> int:
@@ -48,12 +50,14 @@ def _ascending(positions: np.ndarray) -> np.ndarray:
 
 
 def _packed(ascending: np.ndarray) -> bytes:
-    """Steps between ascending positions are small numbers, which compress well."""
-    return zstandard.compress(np.diff(ascending, prepend=np.uint64(0)).astype("<u4").tobytes(), 1)
+    """Steps between ascending positions are small numbers, which compress well when equal bytes of each lie together."""
+    steps = np.diff(ascending, prepend=np.uint64(0)).astype("<u4")
+    return zstandard.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    return np.cumsum(np.frombuffer(zstandard.decompress(packed), dtype="<u4"), dtype=np.int64)
+    steps = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view("<u4").ravel(), dtype=np.int64)
 
 
 def _marks(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, bytes, bytes]]:
@@ -78,6 +82,7 @@ def seen_filter(frame: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
+        enough = max(LEAST_HELD_HASHES, bits // BITS_PER_HELD_HASH)
 
         def marked() -> pa.RecordBatch:
             rows = list(_marks(np.concatenate(held), bits))
@@ -88,7 +93,7 @@ def seen_filter(frame: DataFrame, hashes_of: Callable[[pa.RecordBatch], Iterator
         for batch in batches:
             for hashes in hashes_of(batch):
                 held.append(hashes)
-                if sum(map(len, held)) >= HELD_HASHES:
+                if sum(map(len, held)) >= enough:
                     yield marked()
         if held:
             yield marked()

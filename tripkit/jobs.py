@@ -53,9 +53,8 @@ def stage_yellow_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_fhv_view(spark: SparkSession, root: str) -> DataFrame:
-    """For-hire trips unchanged, kept as the view ``stg_fhv_tripdata``."""
-    t = TripTables(spark, root)
-    return catalog.replace_view(spark, "stg_fhv_tripdata", staging.stage_fhv(t.fhv()))
+    """For-hire trips unchanged, kept as the stored view ``stg_fhv_tripdata``."""
+    return fhv_staging_view(spark, root)
 
 
 def trial_staged_green(spark: SparkSession, root: str, enabled: bool = True) -> DataFrame:

@@ -139,7 +139,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
         rows = [_longest_match(np.array(d.as_py()), np.array(i.as_py()), s.as_py()) for d, i, s in zip(documents, items, shifts, strict=True)]
         return pa.array([dict(zip(("first", "n_words", "matched_words"), row, strict=True)) for row in rows], pa.struct([(n, pa.int32()) for n in ("first", "n_words", "matched_words")]))
 
-    compare = F.arrow_udf(matches, "struct<first:int,n_words:int,matched_words:int>")
+    compare = F.arrow_udf(matches, "struct<first:int,n_words:int,matched_words:int>").asNondeterministic()
     compared = pairs.join(parts.drop("hits"), "part").join(items, "item").select("id", "item", "start", F.size("item_hashes").alias("item_words"), compare("hashes", "item_hashes", "shift").alias("match"))
     best = (
         compared.where(F.col("match.matched_words") >= F.least(F.lit(enough_words), F.ceil(F.col("item_words") * least_share)))

@@ -85,4 +85,5 @@ def identified_language(text: Column, dictionaries: Mapping[str, bytes], least_m
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True) if rows else [[]] * 4, kinds, strict=True)]
         return pa.StructArray.from_arrays(columns, names=["language", "score", "margin", "accepted"])
 
-    return F.arrow_udf(identify, "language string, score double, margin double, accepted boolean")(text)
+    # a filter on the result would otherwise make Spark compress every text again
+    return F.arrow_udf(identify, "language string, score double, margin double, accepted boolean").asNondeterministic()(text)

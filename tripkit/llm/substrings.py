@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,22 +81,73 @@ def first_holders(texts: list[bytes], holders: np.ndarray, window: int) -> list[
     return [first[end - length : end - window + 1] for end, length in zip(ends, lengths, strict=True)]
 
 
-def _runs(rows: list[tuple[int, int, int, int, bytes]], window: int) -> Iterator[tuple[int, int, int, int]]:
-    """(content, first window, windows, first holder) for whatever later holders must drop; rows are sorted by anchor."""
-    anchors = np.array([row[0] for row in rows])
-    alone = np.append(True, anchors[1:] != anchors[:-1]) & np.append(anchors[1:] != anchors[:-1], True)
-    for k in np.flatnonzero(alone):
-        _, content, first, last, text = rows[k]
-        if first < last:
-            yield content, 0, len(text) - window + 1, first
-    varied = [rows[k] for k in np.flatnonzero(~alone)]
-    if not varied:
+class Parts(NamedTuple):
+    """Different stretches: hashes, smallest and largest holder, and the bytes of all, one after the other."""
+
+    anchor: np.ndarray
+    content: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    length: np.ndarray
+    text: bytes
+
+    @classmethod
+    def distinct(cls, anchor: np.ndarray, content: np.ndarray, first: np.ndarray, last: np.ndarray, length: np.ndarray, text: bytes) -> Parts:
+        """Keep each stretch once, in the order of anchors."""
+        order = np.lexsort((content, anchor))
+        anchor, content = anchor[order], content[order]
+        cuts = np.flatnonzero(np.append(True, (content[1:] != content[:-1]) | (anchor[1:] != anchor[:-1])))
+        one = order[cuts]
+        ends = np.cumsum(length)
+        kept = b"".join([text[a:b] for a, b in zip((ends - length)[one].tolist(), ends[one].tolist(), strict=True)])
+        return cls(anchor[cuts], content[cuts], np.minimum.reduceat(first[order], cuts), np.maximum.reduceat(last[order], cuts), length[one], kept)
+
+    def take(self, chosen: np.ndarray) -> Parts:
+        ends = np.cumsum(self.length)
+        text = b"".join([self.text[a:b] for a, b in zip((ends - self.length)[chosen].tolist(), ends[chosen].tolist(), strict=True)])
+        return Parts(*(column[chosen] for column in self[:5]), text)
+
+    def packed(self) -> bytes:
+        columns = (column.astype("<i8") if column.dtype != np.uint64 else column for column in self[:5])
+        return zstandard.compress(b"".join([len(self.anchor).to_bytes(8, "little"), *(column.tobytes() for column in columns), self.text]), 1)
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> Parts:
+        data = zstandard.decompress(packed)
+        size = int.from_bytes(data[:8], "little")
+        columns = [np.frombuffer(data, dtype="<u8" if k < 2 else "<i8", count=size, offset=8 + 8 * size * k) for k in range(5)]
+        return cls(*columns, data[8 + 40 * size :])
+
+    @classmethod
+    def joined(cls, several: list[Parts]) -> Parts:
+        return cls.distinct(*(np.concatenate([parts[k] for parts in several]) for k in range(5)), b"".join([parts.text for parts in several]))
+
+
+def passage_runs(parts: Parts, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(content, first window, windows, first holder) of what later holders must drop; parts are in the order of anchors."""
+    new = np.append(True, parts.anchor[1:] != parts.anchor[:-1])
+    alone = new & np.append(new[1:], True)
+    plain = np.flatnonzero(alone & (parts.first < parts.last))
+    yield parts.content[plain], np.zeros(len(plain), dtype=np.int64), parts.length[plain] - window + 1, parts.first[plain]
+    varied = parts.take(np.flatnonzero(~alone))
+    if not len(varied.anchor):
         return
-    for (_, content, _, last, _), firsts in zip(varied, first_holders([row[4] for row in varied], np.array([row[2] for row in varied]), window), strict=True):
-        cuts = np.flatnonzero(np.append(True, firsts[1:] != firsts[:-1]))
-        for start, stop in zip(cuts.tolist(), [*cuts[1:].tolist(), len(firsts)], strict=True):
-            if firsts[start] < last:
-                yield content, start, stop - start, int(firsts[start])
+    # an anchor's stretches stay together; a portion ends with the anchor that fills it
+    ends = np.cumsum(varied.length)
+    last_of_anchor = np.flatnonzero(np.append(varied.anchor[1:] != varied.anchor[:-1], True))
+    portion = ends[last_of_anchor] // PORTION_BYTES
+    stops = last_of_anchor[np.append(portion[1:] != portion[:-1], True)] + 1
+    for start, stop in zip([0, *stops[:-1].tolist()], stops.tolist(), strict=True):
+        texts = [varied.text[b - n : b] for b, n in zip(ends[start:stop].tolist(), varied.length[start:stop].tolist(), strict=True)]
+        firsts = first_holders(texts, varied.first[start:stop], window)
+        sizes = np.array([len(f) for f in firsts])
+        first, owner = np.concatenate(firsts), np.repeat(np.arange(start, stop), sizes)
+        cuts = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (owner[1:] != owner[:-1])))
+        begins = np.cumsum(sizes) - sizes
+        windows = np.diff(np.append(cuts, len(first)))
+        lose = np.flatnonzero(first[cuts] < varied.last[owner[cuts]])
+        cuts, windows = cuts[lose], windows[lose]
+        yield varied.content[owner[cuts]], cuts - begins[owner[cuts] - start], windows, first[cuts]
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -126,61 +178,53 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "
             chosen = contains(repeated.value, found.anchor)
             yield texts, Stretches(*(part[chosen] for part in found))
 
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
     def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each different stretch of a slice of documents once, with its smallest and largest holder."""
+        """Each different stretch of a batch once, packed by the task that compares its anchor's stretches."""
         for batch in batches:
             ranks = batch.column(1).to_numpy()
+            several = []
             for texts, found in suspects(batch.column(0)):
-                if not len(found.start):
-                    continue
-                rank = ranks[texts.first + found.owner]
-                order = np.lexsort((rank, found.content))
-                content = found.content[order]
-                cuts = np.flatnonzero(np.append(True, content[1:] != content[:-1]))
-                one, last = order[cuts], order[np.append(cuts[1:], len(order)) - 1]
-                data = texts.data.tobytes()
-                parts = [data[a:b] for a, b in zip(found.start[one].tolist(), (found.start[one] + found.windows[one] + window - 1).tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(found.anchor[one].view(np.int64)), pa.array(found.content[one].view(np.int64)), pa.array(rank[one]), pa.array(rank[last]), pa.array(parts, pa.binary()),
-                ], names=["anchor", "content", "first", "last", "part"])
+                data, length, rank = texts.data.tobytes(), found.windows + window - 1, ranks[texts.first + found.owner]
+                text = b"".join([data[a:b] for a, b in zip(found.start.tolist(), (found.start + length).tolist(), strict=True)])
+                several.append(Parts(found.anchor, found.content, rank, rank, length, text))
+            if not sum(len(parts.anchor) for parts in several):
+                continue
+            parts = Parts.joined(several)
+            task = mix(parts.anchor) % np.uint64(tasks)
+            used = np.flatnonzero(np.bincount(task.astype(np.int64), minlength=tasks))
+            packed = [parts.take(np.flatnonzero(task == k)).packed() for k in used.astype(np.uint64)]
+            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], names=["task", "parts"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        size = 0
-
-        def found() -> pa.RecordBatch:
-            columns = list(zip(*_runs(held, window), strict=True)) or [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)], names=["content", "skip", "windows", "first"])
-
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if held and held[-1][1] == row[1]:
-                    _, content, first, last, part = held[-1]
-                    held[-1] = row[0], content, min(first, row[2]), max(last, row[3]), part
-                    continue
-                if size > PORTION_BYTES and held[-1][0] != row[0]:
-                    yield found()
-                    held.clear()
-                    size = 0
-                held.append(row)
-                size += len(row[4])
-        if held:
-            yield found()
-
-    stretches = rows.select("text", "rank").mapInArrow(different, "anchor bigint, content bigint, first bigint, last bigint, part binary")
-    runs = stretches.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(compare, "content bigint, skip int, windows int, first bigint")
+        several = [Parts.unpacked(packed) for batch in batches for packed in batch.column(1).to_pylist()]
+        if several:
+            for columns in passage_runs(Parts.joined(several), window):
+                content, *numbers = columns
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(content.view(np.int64)), *(pa.array(n, t) for n, t in zip(numbers, (pa.int32(), pa.int32(), pa.int64()), strict=True))],
+                    names=["content", "skip", "windows", "first"],
+                )
+
+    stretches = rows.select("text", "rank").mapInArrow(different, "task int, parts binary")
+    runs = stretches.repartitionById(tasks, "task").mapInArrow(compare, "content bigint, skip int, windows int, first bigint")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts, found in suspects(batch.column(0)):
                 row = texts.first + found.owner
+                start = found.start - texts.offsets[found.owner]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(found.content.view(np.int64)), batch.column(1).take(pa.array(row)), batch.column(2).take(pa.array(row)), pa.array((found.start - texts.offsets[found.owner]).astype(np.int32)),
-                ], names=["content", "rank", "text_hash", "start"])
-
-    held = rows.select("text", "rank", F.xxhash64("text")).mapInArrow(places, "content bigint, rank bigint, text_hash bigint, start int")
-    begin = F.col("start") + F.col("skip")
-    dropped = held.join(runs, "content").where("first < rank").select("rank", "text_hash", F.struct(begin.alias("start"), (begin + F.col("windows") + window - 1).alias("stop")).alias("span"))
+                    pa.array(found.content.view(np.int64)), batch.column(1).take(pa.array(row)), pa.array(batch.column(2).to_numpy()[row] << 32 | start),
+                ], names=["content", "rank", "place"])
+
+    # half of the text's hash keeps rows apart that share an id; with a start or a span it fills one number
+    text_hash = F.xxhash64("text").bitwiseAND((1 << 31) - 1)
+    held = rows.select("text", "rank", text_hash).mapInArrow(places, "content bigint, rank bigint, place bigint")
+    begin = F.col("place").bitwiseAND((1 << 32) - 1) + F.col("skip")
+    span = F.shiftleft(begin, 32).bitwiseOR(begin + F.col("windows") + window - 1)
+    dropped = held.join(runs, "content").where("first < rank").select("rank", F.shiftright("place", 32).alias("text_hash"), span.alias("span"))
     dropped = dropped.groupBy("rank", "text_hash").agg(F.collect_list("span").alias("spans"))
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -191,13 +235,14 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "
                 out.append({"n_bytes": len(data), "removed": [], "kept": data})
                 continue
             change = np.zeros(len(data) + 1, dtype=np.int64)
-            np.add.at(change, found.values.field(0).to_numpy(), 1)
-            np.add.at(change, found.values.field(1).to_numpy(), -1)
+            span = found.values.to_numpy()
+            np.add.at(change, span >> 32, 1)
+            np.add.at(change, span & ((1 << 32) - 1), -1)
             gone = np.cumsum(change)[:-1] > 0
             edges = np.flatnonzero(np.diff(gone.astype(np.int8), prepend=0, append=0)).reshape(-1, 2)
             out.append({"n_bytes": len(data), "removed": [{"start": a, "stop": b} for a, b in edges.tolist()], "kept": np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()})
         return pa.array(out, pa.struct([("n_bytes", pa.int64()), ("removed", pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))), ("kept", pa.binary())]))
 
     cut_text = F.arrow_udf(cut, "struct<n_bytes:bigint,removed:array<struct<start:bigint,stop:bigint>>,kept:binary>")
-    result = rows.withColumn("text_hash", F.xxhash64("text")).join(dropped, ["rank", "text_hash"], "left")
+    result = rows.withColumn("text_hash", text_hash).join(dropped, ["rank", "text_hash"], "left")
     return result.select(F.col("id").alias(id_column), cut_text("text", "spans").alias("cut")).select(id_column, "cut.*")

@@ -21,6 +21,9 @@ from tripkit.llm.storage import bound_batches
 
 WHITE_SPACE = " \t\n\v\f\r"
 
+#: Parts into which the documents of one shared line are dealt when they learn of it.
+SALTS = 16
+
 
 def _digests(text: str | None, least_chars: int) -> dict[bytes, list[int]]:
     """The digest of each long enough line of a text, with the numbers of the lines that have it."""
@@ -73,8 +76,9 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 5, least_chars: in
     suspected = texts.select("id", F.xxhash64("text").alias("text_hash"), F.inline(found("text")))
     chosen = F.max("id") if keep == "last" else F.min("id")
     shared = suspected.groupBy("digest").agg(F.count("*").alias("documents"), chosen.alias("keeper")).where(F.col("documents") >= least_documents)
+    dealt = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     dropped = (
-        suspected.join(shared, "digest")
+        suspected.withColumn("salt", F.pmod(F.xxhash64("id", "text_hash"), F.lit(SALTS)).cast("int")).join(dealt, ["digest", "salt"])
         .where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy("id", "text_hash")
         .agg(F.flatten(F.collect_set("lines")).alias("dropped"))

@@ -26,7 +26,9 @@ from tripkit.llm.suffixes import suffix_order
 #: Bytes of an anchor.
 GRAM = 24
 #: Bytes of text for one suffix array; a single anchor's stretches are never parted.
-PORTION_BYTES = 200_000
+PORTION_BYTES = 50_000
+#: Bytes of stretches that a task gathers before it packs them.
+HELD_BYTES = 50_000_000
 
 _CODES = mix(np.arange(1_000, 1_256, dtype=np.uint64))
 
@@ -108,15 +110,16 @@ class Parts(NamedTuple):
         return Parts(*(column[chosen] for column in self[:5]), text)
 
     def packed(self) -> bytes:
-        columns = (column.astype("<i8") if column.dtype != np.uint64 else column for column in self[:5])
-        return zstandard.compress(b"".join([len(self.anchor).to_bytes(8, "little"), *(column.tobytes() for column in columns), self.text]), 1)
+        # anchors ascend and most stretches have one holder, so differences are small
+        numbers = (np.diff(self.anchor, prepend=np.uint64(0)), self.content, self.first, self.last - self.first, self.length)
+        return zstandard.compress(b"".join([len(self.anchor).to_bytes(8, "little"), *(column.astype("<i8").tobytes() for column in numbers), self.text]), 6)
 
     @classmethod
     def unpacked(cls, packed: bytes) -> Parts:
         data = zstandard.decompress(packed)
         size = int.from_bytes(data[:8], "little")
-        columns = [np.frombuffer(data, dtype="<u8" if k < 2 else "<i8", count=size, offset=8 + 8 * size * k) for k in range(5)]
-        return cls(*columns, data[8 + 40 * size :])
+        anchor, content, first, more, length = (np.frombuffer(data, dtype="<u8" if k < 2 else "<i8", count=size, offset=8 + 8 * size * k) for k in range(5))
+        return cls(np.cumsum(anchor), content, first, first + more, length, data[8 + 40 * size :])
 
     @classmethod
     def joined(cls, several: list[Parts]) -> Parts:
@@ -181,21 +184,29 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, id_column: str = "
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def different(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each different stretch of a batch once, packed by the task that compares its anchor's stretches."""
+        """Each different stretch of many documents once, packed by the task that compares its anchor's stretches."""
+        several: list[Parts] = []
+
+        def packed() -> pa.RecordBatch:
+            parts = Parts.joined(several)
+            several.clear()
+            task = mix(parts.anchor) % np.uint64(tasks)
+            used = np.flatnonzero(np.bincount(task.astype(np.int64), minlength=tasks))
+            columns = pa.array(used, pa.int32()), pa.array([parts.take(np.flatnonzero(task == k)).packed() for k in used.astype(np.uint64)], pa.binary())
+            return pa.RecordBatch.from_arrays(list(columns), names=["task", "parts"])
+
         for batch in batches:
             ranks = batch.column(1).to_numpy()
-            several = []
             for texts, found in suspects(batch.column(0)):
+                if not len(found.start):
+                    continue
                 data, length, rank = texts.data.tobytes(), found.windows + window - 1, ranks[texts.first + found.owner]
                 text = b"".join([data[a:b] for a, b in zip(found.start.tolist(), (found.start + length).tolist(), strict=True)])
                 several.append(Parts(found.anchor, found.content, rank, rank, length, text))
-            if not sum(len(parts.anchor) for parts in several):
-                continue
-            parts = Parts.joined(several)
-            task = mix(parts.anchor) % np.uint64(tasks)
-            used = np.flatnonzero(np.bincount(task.astype(np.int64), minlength=tasks))
-            packed = [parts.take(np.flatnonzero(task == k)).packed() for k in used.astype(np.uint64)]
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(packed, pa.binary())], names=["task", "parts"])
+                if sum(len(parts.text) for parts in several) > HELD_BYTES:
+                    yield packed()
+        if several:
+            yield packed()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         several = [Parts.unpacked(packed) for batch in batches for packed in batch.column(1).to_pylist()]

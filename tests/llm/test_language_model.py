@@ -3,9 +3,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.conftest import odd_rows
+from tests.llm.conftest import odd_rows, sentence
+from tripkit.llm import language_model
 from tripkit.llm.language_model import CLASSES, learn_weights, token_scores
 
 
@@ -40,3 +42,41 @@ def test_learned_weights_raise_the_likelihood():
     weights = learn_weights(cells, amounts, types=1_000)
     assert weights.shape == (CLASSES, 3) and np.allclose(weights.sum(axis=1), 1)
     assert weights[3][0] > 0.85
+
+
+def expected_scores(rows, is_training, weights=None):
+    """Scores from plain counts of all words and pairs; without weights, they are learned from every training occurrence."""
+    tokens = {n: [*text.split(), None] for n, text in rows}
+    words, pairs = Counter(), Counter()
+    for n, found in tokens.items():
+        if is_training(n):
+            words.update(found)
+            pairs.update(zip([None, *found], found))
+    known = language_model.Counts(np.zeros(0), np.zeros(0), sum(words.values()), len(words))
+    if weights is None:
+        pair, context, word = (np.array(c) for c in zip(*((n, words[a], words[b]) for (a, b), n in pairs.items())))
+        after, share, _ = language_model.mixture(pair - 1, context - 1, word - 1, known)
+        weights = learn_weights(language_model._cell(context, after, share), pair, known.types)
+    out = {}
+    for n, found in tokens.items():
+        counts = [np.array(c) for c in zip(*((pairs[a, b], words[a], words[b]) for a, b in zip([None, *found], found)))]
+        parts = np.stack(language_model.mixture(*counts, known), axis=1)
+        out[n] = np.log10((parts * weights[language_model.context_class(counts[1])]).sum(axis=1)).sum()
+    return out
+
+
+def compare_scores(spark, weights=None):
+    rows = [(n, sentence(n % 50, 60) + (" hot pair" * 100 if n % 3 else " seldom seen")) for n in range(70)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
+    expected = expected_scores(rows, lambda n: n % 7 != 2, weights)
+    found = {r.doc_id: r.score for r in token_scores(docs, F.col("doc_id") % 7 != 2).collect()}
+    assert found.keys() == expected.keys()
+    assert all(math.isclose(found[n], expected[n], rel_tol=1e-6) for n in expected)
+
+
+@pytest.mark.parametrize("frequent", [language_model.BROADCAST_WORDS, 40, 0])
+def test_every_context_is_counted_however_few_words_are_broadcast(spark, monkeypatch, frequent):
+    weights = np.tile([0.5, 0.3, 0.2], (CLASSES, 1))
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", frequent)
+    monkeypatch.setattr(language_model, "learn_weights", lambda *_: weights)
+    compare_scores(spark, weights)

@@ -5,10 +5,10 @@ all words and an equal share for every word. The mixture depends on how often th
 previous word occurs; its weights are learned by expectation-maximisation on
 counts from which each occurrence has been deleted in turn.
 
-The most frequent words and their counts are known to every task. Only what these
-can't settle is shuffled: rarer words, and pairs of frequent words, that occur
-more than once. Each task then counts its share of words and pairs and returns
-one sum for each document.
+Every word and every pair of words is counted. The most frequent words
+are known to every task, and what occurs once is counted where it stands. Other
+pairs of frequent words are shuffled in packed form to tasks that count them; pairs
+with a rarer word are joined with the table of all word counts.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +28,19 @@ from tripkit.llm.storage import bound_batches, stored
 
 #: The token that ends each text, and that comes before its first word.
 END = np.uint64(0x8A91A6D40BF42040)
-#: Frequent words whose counts are broadcast. A rank of FREQUENT stands for any other word.
-FREQUENT = 65_535
-#: Classes of context frequency: powers of two, and one for contexts that aren't frequent words.
+#: The rank of any word that isn't among the frequent ones.
+FREQUENT = (1 << 20) - 1
+#: Words whose counts are broadcast, at most FREQUENT; the counts of others are joined.
+BROADCAST_WORDS = FREQUENT
+#: Classes of context frequency: powers of two, and one for contexts without a count.
 CLASSES = 48
-#: One in so many words and pairs is used to learn the weights.
+#: One in so many pairs is used to learn the weights.
 WEIGHT_SHARE = 16
 #: Tokens whose counts are gathered by one task.
 TASK_TOKENS = 10_000_000
-#: A task counts its words and pairs in so many portions, which bounds its memory.
+#: Pairs that a task gathers before it adds them up and hands them on.
+HELD_PAIRS = 3_000_000
+#: A task counts its pairs in so many portions, which bounds its memory.
 PORTIONS = 20
 #: Steps per factor of two in which probabilities are rounded while the weights are learned.
 STEPS = 4
@@ -103,153 +108,167 @@ def _cell(context: np.ndarray, after: np.ndarray, share: np.ndarray) -> np.ndarr
 
 
 class Occurrences(NamedTuple):
-    """Tokens with the ranks of word and context, and the count that each still needs.
+    """Tokens with the counts of pair, context and word in training texts.
 
-    `question` identifies a rare word, or a pair of frequent words; `open` tells
-    where its count isn't known from the frequent words alone.
+    `joined` tells where the count of word or context is only in the table of all
+    words (it is -1 here), and `away` where a pair of frequent words, `code`, has to
+    be counted together with other texts.
     """
 
-    word: np.ndarray
+    pair: np.ndarray
     context: np.ndarray
-    question: np.ndarray
-    open: np.ndarray
+    word: np.ndarray
+    code: np.ndarray
+    joined: np.ndarray
+    away: np.ndarray
 
     @classmethod
-    def read(cls, tokens: np.ndarray, known: Counts) -> Occurrences:
-        word = known.ranks(tokens)
-        context = np.append(known.ranks(np.array([END])), word[:-1])
-        rare = word == FREQUENT
-        question = mix(np.where(rare, tokens, (word << 16 | context).astype(np.uint64)))
-        return cls(word, context, question, rare | (context < FREQUENT))
+    def read(cls, tokens: np.ndarray, trained: np.ndarray, known: Counts, repeated: np.ndarray) -> Occurrences:
+        tokens, once = np.append(END, tokens), np.append(trained[:1], trained).astype(np.int64)
+        rank = known.ranks(tokens)
+        rare = np.flatnonzero(rank == FREQUENT)
+        count = np.append(known.counts, 0)[np.minimum(rank, len(known.counts))]
+        # a word that occurs once has been counted once if this text is for training, else never
+        count[rare] = np.where(contains(repeated, tokens[rare]), -1, once[rare])
+        code = pair_codes(rank)
+        pair, away = once[1:], code >= 0
+        away[away] = contains(repeated, mix(code[away].view(np.uint64)))
+        return cls(pair, count[:-1], count[1:], code, (count[:-1] < 0) | (count[1:] < 0), away)
+
+
+def pair_codes(ranks: np.ndarray) -> np.ndarray:
+    """A number for each pair of neighbours that are both frequent words, else -1."""
+    return np.where((ranks[1:] < FREQUENT) & (ranks[:-1] < FREQUENT), ranks[1:] << 20 | ranks[:-1], -1)
+
+
+def _packed(*columns: np.ndarray) -> bytes:
+    """Whole numbers of 8 bytes in columns of one length; equal bytes of each lie together, since most are 0."""
+    data = np.stack(columns).astype("<i8")
+    return zstandard.compress(data.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes(), 1)
+
+
+def _unpacked(packed: bytes, columns: int) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8).reshape(columns, 8, -1)
+    return np.ascontiguousarray(data.transpose(0, 2, 1)).view("<i8")[:, :, 0]
 
 
-def _count_of(ranks: np.ndarray, known: Counts) -> np.ndarray:
-    return np.append(known.counts, np.zeros(FREQUENT + 1 - len(known.counts), dtype=np.int64))[ranks]
+def _task_of(codes: np.ndarray, tasks: int) -> np.ndarray:
+    return ((mix(codes.view(np.uint64)) >> np.uint64(20)) % np.uint64(tasks)).astype(np.int64)
 
 
-def _sums(owner: np.ndarray, documents: int, pair: np.ndarray, context: np.ndarray, word: np.ndarray, known: Counts, weights: np.ndarray, counted: bool) -> np.ndarray:
-    """Per document: known tokens, base score and score. Tokens whose word is `counted` elsewhere give a score only."""
-    parts = np.stack(mixture(pair, context, word, known), axis=1)
-    score = np.log10((parts * weights[context_class(context)]).sum(axis=1))
-    add = lambda values: np.bincount(owner, values, documents)
-    if counted:
-        return np.stack([np.zeros(documents), np.zeros(documents), add(score)])
-    return np.stack([add(word > 0), add(np.log10((word + 1) / (known.tokens + known.types + 1))), add(score)])
+def _base(word: np.ndarray, known: Counts) -> np.ndarray:
+    return np.log10((word + 1) / (known.tokens + known.types + 1))
 
 
-def _deleted_cells(pair: np.ndarray, context: np.ndarray, word: np.ndarray, known: Counts) -> tuple[np.ndarray, np.ndarray]:
-    """Training occurrences by cell, each judged by the counts without itself."""
-    after, share, _ = mixture(np.maximum(pair - 1, 0), np.maximum(context - 1, 0), word - 1, known)
-    return np.unique(_cell(context, after, share), return_counts=True)
+def _score(pair: np.ndarray, context: np.ndarray, word: np.ndarray, known: Counts, weights: np.ndarray) -> np.ndarray:
+    return np.log10((np.stack(mixture(pair, context, word, known), axis=1) * weights[context_class(context)]).sum(axis=1))
 
 
-_MESSAGE = ("task", "ids", "training", "words", "contexts", "word_owners", "pairs", "pair_owners", "sums")
+def _deleted_cells(pair: np.ndarray, context: np.ndarray, word: np.ndarray, amounts: np.ndarray, known: Counts) -> tuple[np.ndarray, np.ndarray]:
+    """Training occurrences by cell, each judged by the counts without itself; `amounts` says how many each entry stands for."""
+    after, share, _ = mixture(np.maximum(pair - 1, 0), np.maximum(context - 1, 0), np.maximum(word - 1, 0), known)
+    cells, place = np.unique(_cell(context, after, share), return_inverse=True)
+    return cells, np.bincount(place, amounts, len(cells)).astype(np.int64)
 
 
-def _messages(ids: pa.Array, trained: np.ndarray, first: int, tokens: np.ndarray, bounds: np.ndarray, known: Counts, repeated: np.ndarray, weights: np.ndarray | None, tasks: int) -> Iterator[pa.RecordBatch]:
-    """Settle what can be settled here; send the rest to the tasks that count it."""
+def _added(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in ascending order, and the sums of their amounts."""
+    if not len(keys):
+        return keys, *amounts
+    order = np.argsort(keys)
+    keys = keys[order]
+    cuts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[cuts], *(np.add.reduceat(a[order], cuts) for a in amounts)
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch], known: Counts) -> Iterator[pa.RecordBatch]:
+    """Add up pairs that belong to this task, and give cells for the weights."""
+
+    def out(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (key, n)], names=["key", "n"])
+
+    parts = []
+    for batch in batches:
+        for is_cells, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+            steps, n = _unpacked(packed, 2)
+            if is_cells:
+                yield out(np.cumsum(steps), n)
+            else:
+                parts.append((np.cumsum(steps), n.astype(np.uint32)))
+    if not parts:
+        return
+    codes, n = (np.concatenate(column) for column in zip(*parts, strict=True))
+    parts.clear()
+    for portion in range(PORTIONS):
+        some = np.flatnonzero(codes % PORTIONS == portion)
+        code, count = _added(codes[some], n[some].astype(np.int64))
+        seen = np.flatnonzero((count > 0) & (mix(code.view(np.uint64)) % np.uint64(WEIGHT_SHARE) == 0))
+        cells, amounts = _deleted_cells(count[seen], known.counts[code[seen] & FREQUENT], known.counts[code[seen] >> 20], count[seen], known)
+        yield out(cells, amounts)
+
+
+_MESSAGE = ("task", "ids", "training", "pairs", "sums")
+
+
+def _messages(ids: pa.Array, trained: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, found: Occurrences, known: Counts, weights: np.ndarray, tasks: int) -> pa.RecordBatch:
+    """Settle what can be settled here; send the other pairs of frequent words to the tasks that count them."""
     lengths = np.diff(bounds)
     documents = len(lengths)
     owner = np.repeat(np.arange(documents), lengths)
-    trained = trained[first : first + documents]
-    found = Occurrences.read(tokens, known)
-    if weights is None:
-        drawn = (found.question % np.uint64(WEIGHT_SHARE) == 0) & trained[owner]
-    else:
-        drawn = np.ones(len(tokens), dtype=bool)
-    ship = found.open & drawn
-    ship[ship] = contains(repeated, found.question[ship])
-    # a word or pair that occurs once has been counted once if this text is for training, else never
-    here = np.flatnonzero(drawn & ~ship)
-    once = trained[owner[here]].astype(np.int64)
-    context = _count_of(found.context[here], known)
-    word = np.where(found.word[here] == FREQUENT, once, _count_of(found.word[here], known))
-    if weights is None:
-        sums = np.stack(_deleted_cells(once, context, word, known)).astype(np.float64)
-        ids_here = ids.slice(0, 0)
-    else:
-        sums = np.vstack([lengths, _sums(owner[here], documents, once, context, word, known, weights, counted=False)])
-        # frequent words are known wherever their pair is counted
-        away = np.flatnonzero(ship & (found.word < FREQUENT))
-        count = _count_of(found.word[away], known)
-        sums[1] += np.bincount(owner[away], minlength=documents)
-        sums[2] += np.bincount(owner[away], np.log10((count + 1) / (known.tokens + known.types + 1)), documents)
-        ids_here = ids.slice(first, documents)
-    rows = [(int(bounds[-1]) % tasks, ids_here, b"", b"", b"", b"", b"", b"", sums.tobytes())]
-    sent = np.flatnonzero(ship)
-    task = (found.question[sent] >> np.uint64(20)) % np.uint64(tasks)
+    worded, here = np.flatnonzero(~found.joined), np.flatnonzero(~found.joined & ~found.away)
+    word = found.word[worded]
+    sums = np.stack([
+        lengths, np.bincount(owner[worded], word > 0, documents), np.bincount(owner[worded], _base(word, known), documents),
+        np.bincount(owner[here], _score(found.pair[here], found.context[here], found.word[here], known, weights), documents),
+    ])
+    rows = [(int(bounds[-1]) % tasks, ids, b"", b"", sums.tobytes())]
+    sent = np.flatnonzero(found.away)
+    task = _task_of(found.code[sent], tasks)
     order = np.argsort(task, kind="stable")
     sent, cuts = sent[order], np.searchsorted(task[order], np.arange(tasks + 1))
-    for k in range(tasks):
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
         mine = sent[cuts[k] : cuts[k + 1]]
-        if not len(mine):
-            continue
         new = np.append(True, owner[mine[1:]] != owner[mine[:-1]])
-        place, people = np.cumsum(new) - 1, owner[mine[new]]
-        rare = found.word[mine] == FREQUENT
-        words, pairs = mine[rare], mine[~rare]
-        rows.append((
-            k, ids.take(pa.array(people + first)), trained[people].tobytes(),
-            tokens[words].tobytes(), found.context[words].astype("<u2").tobytes(), place[rare].astype("<u4").tobytes(),
-            (found.word[pairs] << 16 | found.context[pairs]).astype("<u4").tobytes(), place[~rare].astype("<u4").tobytes(), b"",
-        ))
+        people = owner[mine[new]]
+        rows.append((k, ids.take(pa.array(people)), trained[people].tobytes(), _packed(found.code[mine], new), b""))
     columns = list(zip(*rows, strict=True))
     lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum([len(i) for i in columns[1]])]), pa.int32()), pa.concat_arrays(columns[1]))
-    yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), lists, *(pa.array(c, pa.binary()) for c in columns[2:])], names=_MESSAGE)
+    return pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), lists, *(pa.array(c, pa.binary()) for c in columns[2:])], names=_MESSAGE)
 
 
-def _answers(batches: Iterator[pa.RecordBatch], known: Counts, weights: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Count the words and pairs sent to this task, and give each document its sums, or count cells for the weights."""
+def _answers(batches: Iterator[pa.RecordBatch], known: Counts, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Count the pairs sent to this task, and give each document its sums."""
 
-    def out(ids: pa.Array | None, sums: np.ndarray) -> pa.RecordBatch:
-        if ids is None:
-            return pa.RecordBatch.from_arrays([pa.array(row.astype(np.int64)) for row in sums], names=["cell", "n"])
+    def out(ids: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
         whole = [pa.array(np.rint(row).astype(np.int64)) for row in sums[:2]]
         return pa.RecordBatch.from_arrays([ids, *whole, *(pa.array(row) for row in sums[2:])], names=["id", "n_tokens", "n_known", "base", "score"])
 
-    ids, parts, documents = [], {name: [] for name in ("training", "words", "contexts", "word_owners", "pairs", "pair_owners")}, 0
-    kinds = {"training": bool, "words": np.uint64, "contexts": "<u2", "word_owners": "<u4", "pairs": "<u4", "pair_owners": "<u4"}
+    ids, training, codes, owners, documents = [], [], [], [], 0
     for batch in batches:
         for row in range(len(batch)):
             people = batch.column(1)[row].values
-            if sums := batch.column(8)[row].as_py():
-                sums = np.frombuffer(sums)
-                yield out(None, sums.reshape(2, -1)) if weights is None else out(people, sums.reshape(4, -1))
+            if sums := batch.column(4)[row].as_py():
+                yield out(people, np.frombuffer(sums).reshape(4, -1))
                 continue
-            for name in parts:
-                values = np.frombuffer(batch.column(_MESSAGE.index(name))[row].as_py(), dtype=kinds[name])
-                parts[name].append(values + np.uint32(documents) if name.endswith("owners") else values)
+            code, new = _unpacked(batch.column(3)[row].as_py(), 2)
+            codes.append(code)
+            owners.append((np.cumsum(new) + (documents - 1)).astype(np.uint32))
+            training.append(np.frombuffer(batch.column(2)[row].as_py(), dtype=bool))
             ids.append(people)
             documents += len(people)
     if not ids:
         return
-    everyone = pa.concat_arrays(ids)
-    trained, words, contexts, word_owners, pairs, pair_owners = (np.concatenate(parts.pop(name)) for name in tuple(parts))
-    sums = np.zeros((3, documents))
-
-    def finish(owner: np.ndarray, pair: np.ndarray, context: np.ndarray, word: np.ndarray, counted: bool) -> Iterator[pa.RecordBatch]:
-        if weights is None:
-            yield out(None, np.stack(_deleted_cells(pair, context, word, known)))
-        else:
-            np.add(sums, _sums(owner, documents, pair, context, word, known, weights, counted), out=sums)
-
-    def occurrences(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each key occurs in training texts, and its number among the distinct keys."""
-        _, number = np.unique(keys, return_inverse=True)
-        return np.bincount(number, trained[owner]).astype(np.int64)[number], number
-
+    everyone, trained = pa.concat_arrays(ids), np.concatenate(training)
+    codes, owners = np.concatenate(codes), np.concatenate(owners)
+    score = np.zeros(documents)
     for portion in range(PORTIONS):
-        some = np.flatnonzero(words % PORTIONS == portion)
+        some = np.flatnonzero(codes % PORTIONS == portion)
         if len(some):
-            word, number = occurrences(words[some], word_owners[some])
-            pair, _ = occurrences(number << 16 | contexts[some], word_owners[some])
-            yield from finish(word_owners[some], pair, _count_of(contexts[some], known), word, counted=False)
-        some = np.flatnonzero(pairs % PORTIONS == portion)
-        if len(some):
-            pair, _ = occurrences(pairs[some], pair_owners[some])
-            yield from finish(pair_owners[some], pair, _count_of(pairs[some] & 0xFFFF, known), _count_of(pairs[some] >> 16, known), counted=True)
-    if weights is not None:
-        yield out(everyone, np.vstack([np.zeros(documents), sums]))
+            code, number = np.unique(codes[some], return_inverse=True)
+            pair = np.bincount(number, trained[owners[some]], len(code)).astype(np.int64)
+            value = _score(pair, known.counts[code & FREQUENT], known.counts[code >> 20], known, weights)
+            score += np.bincount(owners[some], value[number], documents)
+    yield out(everyone, np.stack([np.zeros(documents)] * 3 + [score]))
 
 
 def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", text_column: str = "text", most_filter_bits: int = 1 << 29) -> DataFrame:
@@ -272,46 +291,115 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [np.unique(tokens, return_counts=True) for _, tokens, _ in text_tokens(batch.column(0))]
+            trained, parts = batch.column(1).to_numpy(zero_copy_only=False), []
+            for first, tokens, bounds in text_tokens(batch.column(0)):
+                lengths = np.diff(bounds)
+                parts.append(_added(tokens, np.repeat(trained[first : first + len(lengths)], lengths).astype(np.int64), np.ones(len(tokens), dtype=np.int64)))
             if parts:
-                words, place = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([p[1] for p in parts])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
+                words, n, uses = _added(*(np.concatenate(column) for column in zip(*parts, strict=True)))
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n), pa.array(uses)], names=["word", "n", "uses"])
 
-    words = stored(rows.where("training").select("text").mapInArrow(count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    totals = words.agg(F.sum("n").alias("tokens"), F.count("*").alias("types")).first()
-    frequent = words.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    words = rows.select("text", "training").mapInArrow(count_words, "word bigint, n bigint, uses bigint")
+    words = stored(words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "word_counts")
+    totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("types"), F.sum("uses").alias("uses")).first()
+    frequent = words.where("uses > 1").orderBy(F.desc("uses"), "word").limit(BROADCAST_WORDS).select("word", "n").toArrow()
     hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy().astype(np.int64)
     order = np.argsort(hashes)
     known = Counts(hashes[order], counts[order], totals["tokens"] or 0, totals["types"])
     shared = spark.sparkContext.broadcast(known)
 
-    def open_questions(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def questions(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Words that aren't frequent, and pairs of frequent words."""
         for _, tokens, _ in text_tokens(batch.column(0)):
-            asked = Occurrences.read(tokens, shared.value)
-            yield asked.question[asked.open]
-
-    repeated = spark.sparkContext.broadcast(seen_filter(rows.select("text"), open_questions, times=2, bits=bits_for_words(rows.select("text"), most_filter_bits)))
-    tasks = max(spark.sparkContext.defaultParallelism, -(-known.tokens // TASK_TOKENS))
+            ranks = shared.value.ranks(np.append(END, tokens))
+            codes = pair_codes(ranks)
+            yield np.concatenate([tokens[ranks[1:] == FREQUENT], mix(codes[codes >= 0].view(np.uint64))])
 
-    def settled(result: str, weights: np.ndarray | None) -> DataFrame:
-        """Sums per document with weights, or without them the cells from which weights are learned."""
+    repeated = spark.sparkContext.broadcast(seen_filter(rows.select("text"), questions, times=2, bits=bits_for_words(rows.select("text"), most_filter_bits)))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-(totals["uses"] or 0) // TASK_TOKENS))
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                trained = batch.column(2).to_numpy(zero_copy_only=False)
-                for first, tokens, bounds in text_tokens(batch.column(1)):
-                    yield from _messages(batch.column(0), trained, first, tokens, bounds, shared.value, repeated.value, weights, tasks)
+    def occurrences(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, Occurrences]]:
+        trained = batch.column(2).to_numpy(zero_copy_only=False)
+        for first, tokens, bounds in text_tokens(batch.column(1)):
+            mine = trained[first : first + len(bounds) - 1]
+            yield first, tokens, bounds, mine, Occurrences.read(tokens, np.repeat(mine, np.diff(bounds)), shared.value, repeated.value)
 
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _answers(batches, shared.value, weights)
+    def with_rarer_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, tokens, bounds, trained, found in occurrences(batch):
+                chosen = np.flatnonzero(found.joined)
+                owner = np.searchsorted(bounds, chosen, side="right") - 1
+                before = np.append(END, tokens)[chosen]
+                columns = before.view(np.int64), tokens[chosen].view(np.int64), found.context[chosen], found.word[chosen], trained[owner].astype(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + first)), *map(pa.array, columns)], names=["id", "context", "word", "context_n", "word_n", "n"])
+
+    rarer = stored(rows.mapInArrow(with_rarer_words, f"id {id_type}, context bigint, word bigint, context_n bigint, word_n bigint, n bigint"), "rarer_words")
+    pairs = rarer.groupBy("context", "word").agg(F.sum("n").alias("n"), F.max("context_n").alias("context_n"), F.max("word_n").alias("word_n"))
+    for side, other in (("context", "word"), ("word", "context")):
+        # a frequent word has its count; its pairs are dealt by their other word, which is rare
+        asked = F.col(f"{side}_n") < 0
+        table = words.select(F.lit(True).alias("asked"), F.col("word").alias("key"), F.col("n").alias("found"))
+        pairs = pairs.withColumns({"asked": asked, "key": F.when(asked, F.col(side)).otherwise(F.col(other))}).join(table, ["asked", "key"], "left")
+        pairs = pairs.withColumn(f"{side}_n", F.when(asked, F.coalesce("found", F.lit(0))).otherwise(F.col(f"{side}_n"))).drop("asked", "key", "found")
+    pairs = stored(pairs.select("context", "word", "n", "context_n", "word_n"), "rarer_pairs")
+
+    def cells_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, context, word = (column.to_numpy() for column in batch.columns)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _deleted_cells(n, context, word, n, shared.value))], names=["key", "n"])
+
+    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pairs of frequent words, added up for the tasks that count them, and cells of what is settled here."""
+        held: list[tuple[np.ndarray, ...]] = []
+        cells: list[tuple[np.ndarray, ...]] = []
+
+        def added() -> pa.RecordBatch:
+            codes, n = _added(*(np.concatenate(column) for column in zip(*held, strict=True)))
+            cell, amounts = _added(*(np.concatenate(column) for column in zip(*cells, strict=True)))
+            held.clear()
+            cells.clear()
+            task = _task_of(codes, tasks)
+            order = np.argsort(task, kind="stable")
+            cuts = np.searchsorted(task[order], np.arange(tasks + 1))
+            out = [(len(codes) % tasks, True, _packed(np.diff(cell, prepend=0), amounts))]
+            for k in np.flatnonzero(np.diff(cuts)).tolist():
+                mine = order[cuts[k] : cuts[k + 1]]
+                out.append((k, False, _packed(np.diff(codes[mine], prepend=0), n[mine])))
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int32(), pa.bool_(), pa.binary()), strict=True)], names=["task", "cells", "packed"])
 
-        messages = rows.mapInArrow(ask, f"task int, ids array<{id_type}>, training binary, words binary, contexts binary, word_owners binary, pairs binary, pair_owners binary, sums binary")
-        return messages.repartitionById(tasks, "task").mapInArrow(answer, result)
+        for batch in batches:
+            for _, tokens, bounds, trained, found in occurrences(batch):
+                once = np.repeat(trained, np.diff(bounds))
+                held.append((found.code[found.away], once[found.away].astype(np.int64)))
+                here = np.flatnonzero(once & ~found.away & ~found.joined & (tokens % np.uint64(WEIGHT_SHARE) == 0))
+                cells.append(_deleted_cells(found.pair[here], found.context[here], found.word[here], np.ones(len(here)), shared.value))
+                if sum(len(part[0]) for part in held) > HELD_PAIRS:
+                    yield added()
+        if held:
+            yield added()
+
+    counted = rows.mapInArrow(count_pairs, "task int, cells boolean, packed binary").repartitionById(tasks, "task")
+    counted = stored(counted.mapInArrow(lambda batches: _pair_counts(batches, shared.value), "key bigint, n bigint"), "pair_counts")
+    cells = counted.union(pairs.where((F.col("n") > 0) & (F.pmod("word", F.lit(WEIGHT_SHARE)) == 0)).select("n", "context_n", "word_n").mapInArrow(cells_of_pairs, "key bigint, n bigint"))
+    cells = cells.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    weights = learn_weights(cells["key"].to_numpy(), cells["n"].to_numpy(), known.types)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, tokens, bounds, trained, found in occurrences(batch):
+                yield _messages(batch.column(0).slice(first, len(trained)), trained, tokens, bounds, found, shared.value, weights, tasks)
 
-    cells = settled("cell bigint, n bigint", None).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    weights = learn_weights(cells["cell"].to_numpy(), cells["n"].to_numpy(), known.types)
-    sums = settled(f"id {id_type}, n_tokens bigint, n_known bigint, base double, score double", weights)
+    def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n, context, word = (column.to_numpy() for column in batch.columns[2:])
+            columns = (word > 0).astype(np.int64), _base(word, shared.value), _score(n, context, word, shared.value, weights)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, columns)], names=["context", "word", "n_known", "base", "score"])
+
+    result = f"id {id_type}, n_tokens bigint, n_known bigint, base double, score double"
+    messages = rows.mapInArrow(ask, f"task int, ids array<{id_type}>, training binary, pairs binary, sums binary")
+    sums = messages.repartitionById(tasks, "task").mapInArrow(lambda batches: _answers(batches, shared.value, weights), result)
+    scored = pairs.mapInArrow(score_pairs, "context bigint, word bigint, n_known bigint, base double, score double")
+    sums = sums.union(rarer.select("id", "context", "word").join(scored, ["context", "word"]).select("id", F.lit(0).cast("long"), "n_known", "base", "score"))
     return sums.groupBy(F.col("id").alias(id_column)).agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(known.tokens).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"), F.sum("score").alias("score"),

@@ -80,3 +80,9 @@ def test_every_context_is_counted_however_few_words_are_broadcast(spark, monkeyp
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", frequent)
     monkeypatch.setattr(language_model, "learn_weights", lambda *_: weights)
     compare_scores(spark, weights)
+
+
+@pytest.mark.parametrize("frequent", [language_model.BROADCAST_WORDS, 40])
+def test_weights_are_learned_from_all_words_and_pairs(spark, monkeypatch, frequent):
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", frequent)
+    compare_scores(spark)

@@ -34,8 +34,6 @@ FREQUENT = (1 << 20) - 1
 BROADCAST_WORDS = FREQUENT
 #: Classes of context frequency: powers of two, and one for contexts without a count.
 CLASSES = 48
-#: One in so many pairs is used to learn the weights.
-WEIGHT_SHARE = 16
 #: Tokens whose counts are gathered by one task.
 TASK_TOKENS = 10_000_000
 #: Pairs that a task gathers before it adds them up and hands them on.
@@ -202,7 +200,7 @@ def _pair_counts(batches: Iterator[pa.RecordBatch], known: Counts) -> Iterator[p
     for portion in range(PORTIONS):
         some = np.flatnonzero(codes % PORTIONS == portion)
         code, count = _added(codes[some], n[some].astype(np.int64))
-        seen = np.flatnonzero((count > 0) & (mix(code.view(np.uint64)) % np.uint64(WEIGHT_SHARE) == 0))
+        seen = np.flatnonzero(count)
         cells, amounts = _deleted_cells(count[seen], known.counts[code[seen] & FREQUENT], known.counts[code[seen] >> 20], count[seen], known)
         yield out(cells, amounts)
 
@@ -368,10 +366,10 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int32(), pa.bool_(), pa.binary()), strict=True)], names=["task", "cells", "packed"])
 
         for batch in batches:
-            for _, tokens, bounds, trained, found in occurrences(batch):
+            for _, _, bounds, trained, found in occurrences(batch):
                 once = np.repeat(trained, np.diff(bounds))
                 held.append((found.code[found.away], once[found.away].astype(np.int64)))
-                here = np.flatnonzero(once & ~found.away & ~found.joined & (tokens % np.uint64(WEIGHT_SHARE) == 0))
+                here = np.flatnonzero(once & ~found.away & ~found.joined)
                 cells.append(_deleted_cells(found.pair[here], found.context[here], found.word[here], np.ones(len(here)), shared.value))
                 if sum(len(part[0]) for part in held) > HELD_PAIRS:
                     yield added()
@@ -380,7 +378,7 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
 
     counted = rows.mapInArrow(count_pairs, "task int, cells boolean, packed binary").repartitionById(tasks, "task")
     counted = stored(counted.mapInArrow(lambda batches: _pair_counts(batches, shared.value), "key bigint, n bigint"), "pair_counts")
-    cells = counted.union(pairs.where((F.col("n") > 0) & (F.pmod("word", F.lit(WEIGHT_SHARE)) == 0)).select("n", "context_n", "word_n").mapInArrow(cells_of_pairs, "key bigint, n bigint"))
+    cells = counted.union(pairs.where("n > 0").select("n", "context_n", "word_n").mapInArrow(cells_of_pairs, "key bigint, n bigint"))
     cells = cells.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     weights = learn_weights(cells["key"].to_numpy(), cells["n"].to_numpy(), known.types)
 

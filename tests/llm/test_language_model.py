@@ -86,3 +86,12 @@ def test_every_context_is_counted_however_few_words_are_broadcast(spark, monkeyp
 def test_weights_are_learned_from_all_words_and_pairs(spark, monkeypatch, frequent):
     monkeypatch.setattr(language_model, "BROADCAST_WORDS", frequent)
     compare_scores(spark)
+
+
+def test_the_most_used_pairs_are_settled_without_a_shuffle():
+    tokens = np.array([5, 9] * 1_000 + [9, 5, 5], dtype=np.uint64)
+    known = language_model.Counts(np.array([5, 9], dtype=np.uint64), np.array([1_002, 1_001]), 2_003, 2)
+    everything = np.full(1 << 17, 255, dtype=np.uint8)
+    heavy = language_model.Counts(np.array([1, 1 << 20]), np.array([1_000, 1_000]), 2_003, 2)
+    found = language_model.Occurrences.read(tokens, np.ones(len(tokens), dtype=bool), known, everything, heavy)
+    assert found.away.sum() == 2 and (found.pair[1:2_000] == 1_000).all()

@@ -5,7 +5,7 @@ all words and an equal share for every word. The mixture depends on how often th
 previous word occurs; its weights are learned by expectation-maximisation on
 counts from which each occurrence has been deleted in turn.
 
-Every word and every pair of words is counted. The most frequent words
+Every word and every pair of words is counted. The most frequent words and pairs
 are known to every task, and what occurs once is counted where it stands. Other
 pairs of frequent words are shuffled in packed form to tasks that count them; pairs
 with a rarer word are joined with the table of all word counts.
@@ -32,6 +32,8 @@ END = np.uint64(0x8A91A6D40BF42040)
 FREQUENT = (1 << 20) - 1
 #: Words whose counts are broadcast, at most FREQUENT; the counts of others are joined.
 BROADCAST_WORDS = FREQUENT
+#: Pairs whose counts are broadcast, about.
+HEAVY_PAIRS = 1 << 20
 #: Classes of context frequency: powers of two, and one for contexts without a count.
 CLASSES = 48
 #: Tokens whose counts are gathered by one task.
@@ -121,7 +123,7 @@ class Occurrences(NamedTuple):
     away: np.ndarray
 
     @classmethod
-    def read(cls, tokens: np.ndarray, trained: np.ndarray, known: Counts, repeated: np.ndarray) -> Occurrences:
+    def read(cls, tokens: np.ndarray, trained: np.ndarray, known: Counts, repeated: np.ndarray, heavy: Counts | None = None) -> Occurrences:
         tokens, once = np.append(END, tokens), np.append(trained[:1], trained).astype(np.int64)
         rank = known.ranks(tokens)
         rare = np.flatnonzero(rank == FREQUENT)
@@ -131,6 +133,12 @@ class Occurrences(NamedTuple):
         code = pair_codes(rank)
         pair, away = once[1:], code >= 0
         away[away] = contains(repeated, mix(code[away].view(np.uint64)))
+        if heavy is not None and len(heavy.words):
+            asked = np.flatnonzero(away)
+            place = np.minimum(np.searchsorted(heavy.words, code[asked]), len(heavy.words) - 1)
+            hit = heavy.words[place] == code[asked]
+            pair[asked[hit]] = heavy.counts[place[hit]]
+            away[asked[hit]] = False
         return cls(pair, count[:-1], count[1:], code, (count[:-1] < 0) | (count[1:] < 0), away)
 
 
@@ -179,30 +187,33 @@ def _added(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[cuts], *(np.add.reduceat(a[order], cuts) for a in amounts)
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch], known: Counts) -> Iterator[pa.RecordBatch]:
-    """Add up pairs that belong to this task, and give cells for the weights."""
+def _pair_counts(batches: Iterator[pa.RecordBatch], known: Counts, most: int) -> Iterator[pa.RecordBatch]:
+    """Add up pairs (key, n, uses) that belong to this task: cells for the weights (uses 0), and the most used pairs."""
 
-    def out(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (key, n)], names=["key", "n"])
+    def out(key: np.ndarray, n: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in (key, n, uses)], names=["key", "n", "uses"])
 
     parts = []
     for batch in batches:
         for is_cells, packed in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            steps, n = _unpacked(packed, 2)
+            steps, n, uses = _unpacked(packed, 3)
             if is_cells:
-                yield out(np.cumsum(steps), n)
+                yield out(np.cumsum(steps), n, uses)
             else:
-                parts.append((np.cumsum(steps), n.astype(np.uint32)))
+                parts.append((np.cumsum(steps), n.astype(np.uint32), uses.astype(np.uint32)))
     if not parts:
         return
-    codes, n = (np.concatenate(column) for column in zip(*parts, strict=True))
-    parts.clear()
+    top = [np.zeros(0, dtype=np.int64)] * 3
     for portion in range(PORTIONS):
-        some = np.flatnonzero(codes % PORTIONS == portion)
-        code, count = _added(codes[some], n[some].astype(np.int64))
+        some = [[column[chosen] for column in part] for part in parts for chosen in [part[0] % PORTIONS == portion]]
+        code, count, used = _added(*(np.concatenate(column).astype(np.int64) for column in zip(*some, strict=True)))
         seen = np.flatnonzero(count)
         cells, amounts = _deleted_cells(count[seen], known.counts[code[seen] & FREQUENT], known.counts[code[seen] >> 20], count[seen], known)
-        yield out(cells, amounts)
+        yield out(cells, amounts, np.zeros(len(cells)))
+        top = [np.concatenate(pair) for pair in zip(top, (code, count, used), strict=True)]
+        best = np.argsort(-top[2], kind="stable")[:most]
+        top = [column[best] for column in top]
+    yield out(*top)
 
 
 _MESSAGE = ("task", "ids", "training", "pairs", "sums")
@@ -316,11 +327,11 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
     repeated = spark.sparkContext.broadcast(seen_filter(rows.select("text"), questions, times=2, bits=bits_for_words(rows.select("text"), most_filter_bits)))
     tasks = max(spark.sparkContext.defaultParallelism, -(-(totals["uses"] or 0) // TASK_TOKENS))
 
-    def occurrences(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, Occurrences]]:
+    def occurrences(batch: pa.RecordBatch, heavy: Counts | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, Occurrences]]:
         trained = batch.column(2).to_numpy(zero_copy_only=False)
         for first, tokens, bounds in text_tokens(batch.column(1)):
             mine = trained[first : first + len(bounds) - 1]
-            yield first, tokens, bounds, mine, Occurrences.read(tokens, np.repeat(mine, np.diff(bounds)), shared.value, repeated.value)
+            yield first, tokens, bounds, mine, Occurrences.read(tokens, np.repeat(mine, np.diff(bounds)), shared.value, repeated.value, heavy)
 
     def with_rarer_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -348,43 +359,50 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of frequent words, added up for the tasks that count them, and cells of what is settled here."""
-        held: list[tuple[np.ndarray, ...]] = []
+        # codes, each with a last bit that tells whether the text is for training
+        held: list[np.ndarray] = []
         cells: list[tuple[np.ndarray, ...]] = []
 
         def added() -> pa.RecordBatch:
-            codes, n = _added(*(np.concatenate(column) for column in zip(*held, strict=True)))
-            cell, amounts = _added(*(np.concatenate(column) for column in zip(*cells, strict=True)))
+            marked = np.concatenate(held)
             held.clear()
+            marked.sort()
+            cuts = np.flatnonzero(np.diff(marked >> 1, prepend=-1))
+            codes, uses = marked[cuts] >> 1, np.diff(np.append(cuts, len(marked)))
+            n = np.add.reduceat(marked & 1, cuts) if len(cuts) else uses
+            cell, amounts = _added(*(np.concatenate(column) for column in zip(*cells, strict=True)))
             cells.clear()
             task = _task_of(codes, tasks)
             order = np.argsort(task, kind="stable")
             cuts = np.searchsorted(task[order], np.arange(tasks + 1))
-            out = [(len(codes) % tasks, True, _packed(np.diff(cell, prepend=0), amounts))]
+            out = [(len(codes) % tasks, True, _packed(np.diff(cell, prepend=0), amounts, np.zeros(len(cell))))]
             for k in np.flatnonzero(np.diff(cuts)).tolist():
                 mine = order[cuts[k] : cuts[k + 1]]
-                out.append((k, False, _packed(np.diff(codes[mine], prepend=0), n[mine])))
+                out.append((k, False, _packed(np.diff(codes[mine], prepend=0), n[mine], uses[mine])))
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int32(), pa.bool_(), pa.binary()), strict=True)], names=["task", "cells", "packed"])
 
         for batch in batches:
             for _, _, bounds, trained, found in occurrences(batch):
                 once = np.repeat(trained, np.diff(bounds))
-                held.append((found.code[found.away], once[found.away].astype(np.int64)))
+                held.append(found.code[found.away] << 1 | once[found.away])
                 here = np.flatnonzero(once & ~found.away & ~found.joined)
                 cells.append(_deleted_cells(found.pair[here], found.context[here], found.word[here], np.ones(len(here)), shared.value))
-                if sum(len(part[0]) for part in held) > HELD_PAIRS:
+                if sum(map(len, held)) > HELD_PAIRS:
                     yield added()
         if held:
             yield added()
 
     counted = rows.mapInArrow(count_pairs, "task int, cells boolean, packed binary").repartitionById(tasks, "task")
-    counted = stored(counted.mapInArrow(lambda batches: _pair_counts(batches, shared.value), "key bigint, n bigint"), "pair_counts")
-    cells = counted.union(pairs.where("n > 0").select("n", "context_n", "word_n").mapInArrow(cells_of_pairs, "key bigint, n bigint"))
+    counted = stored(counted.mapInArrow(lambda batches: _pair_counts(batches, shared.value, -(-HEAVY_PAIRS // tasks)), "key bigint, n bigint, uses bigint"), "pair_counts")
+    cells = counted.where("uses = 0").select("key", "n").union(pairs.where("n > 0").select("n", "context_n", "word_n").mapInArrow(cells_of_pairs, "key bigint, n bigint"))
     cells = cells.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     weights = learn_weights(cells["key"].to_numpy(), cells["n"].to_numpy(), known.types)
+    top = counted.where("uses > 0").select("key", "n").orderBy("key").toArrow()
+    heavy = spark.sparkContext.broadcast(Counts(top["key"].to_numpy(), top["n"].to_numpy(), known.tokens, known.types))
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, tokens, bounds, trained, found in occurrences(batch):
+            for first, tokens, bounds, trained, found in occurrences(batch, heavy.value):
                 yield _messages(batch.column(0).slice(first, len(trained)), trained, tokens, bounds, found, shared.value, weights, tasks)
 
     def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,6 +19,12 @@ def test_leaks_are_found_with_changed_words(spark):
     assert found[2, 1].matched_words >= 24 and found[2, 1].first_word == 9
 
 
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, f"{sentence(20, 50)} {sentence(11, 30)}"), (2, sentence(21, 50))], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame([(None, sentence(11, 30)), (2, sentence(12, 30))], "item_id int, text string")
+    assert [(r.doc_id, r.item_id, r.matched_words) for r in benchmark_overlaps(docs, benchmark).collect()] == [(1, None, 30)]
+
+
 def test_empty_tables(spark, no_documents, odd_documents):
     items = spark.createDataFrame([(1, sentence(11, 30))], "item_id int, text string")
     assert benchmark_overlaps(no_documents, items).count() == 0

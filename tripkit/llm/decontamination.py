@@ -69,7 +69,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
 
     Items of fewer than `least_words` words are too short to be evidence and match
     nothing, as do null and empty texts. Items shorter than a mask are looked up by
-    all of their words. Rows that repeat an id give one row, for the best stretch.
+    all of their words. Rows that repeat an id give one row, for the best stretch;
+    a null id counts as an id.
     Other columns are ignored. An empty table on either side gives no rows.
     """
     spark = docs.sparkSession
@@ -140,7 +141,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float
         return pa.array([dict(zip(("first", "n_words", "matched_words"), row, strict=True)) for row in rows], pa.struct([(n, pa.int32()) for n in ("first", "n_words", "matched_words")]))
 
     compare = F.arrow_udf(matches, "struct<first:int,n_words:int,matched_words:int>").asNondeterministic()
-    compared = pairs.join(parts.drop("hits"), "part").join(items, "item").select("id", "item", "start", F.size("item_hashes").alias("item_words"), compare("hashes", "item_hashes", "shift").alias("match"))
+    same_item = F.col("item").eqNullSafe(F.col("known_item"))
+    compared = pairs.join(parts.drop("hits"), "part").join(items.withColumnRenamed("item", "known_item"), same_item).select("id", "item", "start", F.size("item_hashes").alias("item_words"), compare("hashes", "item_hashes", "shift").alias("match"))
     best = (
         compared.where(F.col("match.matched_words") >= F.least(F.lit(enough_words), F.ceil(F.col("item_words") * least_share)))
         .groupBy("id", "item")

@@ -11,6 +11,7 @@ from tripkit.llm.language import identified_language, language_dictionaries
 from tripkit.llm.language_model import token_scores
 from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
+from tripkit.llm.repeats import collapse_repeats
 from tripkit.llm.reputation import UrlRule, judge_pages
 from tripkit.llm.similarity import similar_documents
 from tripkit.llm.substrings import drop_repeated_passages
@@ -85,3 +86,15 @@ def documents_without_repeated_passages(spark: SparkSession, tables: str) -> Dat
     cut = drop_repeated_passages(_table(spark, tables, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_word_runs(documents: DataFrame) -> DataFrame:
+    """How often and how far each document repeats itself, with checksums of its runs and of the text without repeats."""
+    found = collapse_repeats(documents)
+    longest = F.reduce("runs", F.try_element_at("runs", F.lit(1)), lambda best, run: F.when(run["length"] > best["length"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )

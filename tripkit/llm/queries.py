@@ -11,9 +11,11 @@ from tripkit.llm.language import identified_language, language_dictionaries
 from tripkit.llm.language_model import token_scores
 from tripkit.llm.lines import drop_shared_lines
 from tripkit.llm.packing import pack_documents
+from tripkit.llm.quality import learn_quality_rules, text_statistics
 from tripkit.llm.repeats import collapse_repeats
 from tripkit.llm.reputation import UrlRule, judge_pages
 from tripkit.llm.similarity import similar_documents
+from tripkit.llm.storage import bound_batches, stored
 from tripkit.llm.substrings import drop_repeated_passages
 
 
@@ -98,3 +100,15 @@ def repeated_word_runs(documents: DataFrame) -> DataFrame:
         F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four fifths of them."""
+    bound_batches(spark)
+    documents = _table(spark, tables, "documents")
+    measured = stored(documents.select("doc_id", text_statistics(F.col("text")).alias("statistics"), F.xxhash64("text").alias("order")), "text_statistics")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, tables, "labels").select("doc_id", F.col("quality").alias("good"))
+    rules = learn_quality_rules(measured.where(~held_out).join(labels, "doc_id"))
+    scored = measured.select("doc_id", held_out.alias("held_out"), rules.score("statistics").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -76,12 +76,15 @@ def hour_start(ts) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), zero, zero)
 
 
+def seconds(ts) -> Column:
+    """Whole seconds from 1970 to a zone-less timestamp."""
+    ts = _col(ts)
+    return F.unix_date(F.to_date(ts)).cast("bigint") * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def duration_hours(start, end) -> Column:
     """(end - start) in seconds divided by 3,600; negative if end is earlier."""
-    start, end = _col(start), _col(end)
-    clock = lambda t: F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
-    secs = F.datediff(F.to_date(end), F.to_date(start)).cast("bigint") * 86400 + clock(end) - clock(start)
-    return secs.cast("double") / F.lit(3600.0)
+    return (seconds(end) - seconds(start)).cast("double") / F.lit(3600.0)
 
 
 def text_or_null(c) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripkit.operators import cleaning, layout
 from tripkit.operators.conform import split_flagged, split_rejects, with_reject_reason
 from tripkit.operators.dedup import dedup_on_pickup
-from tripkit.plans import checks, core, demand, questions, reconcile, reports, staging
+from tripkit.plans import checks, core, demand, dispatch, questions, reconcile, reports, staging
 from tripkit.schemas import FHVHV
 from tripkit.session import run_folder
 from tripkit.sinks import files as file_sinks
@@ -199,6 +199,26 @@ def zone_pair_travel(spark: SparkSession, root: str) -> DataFrame:
     return demand.zone_pair_travel(fact_trips_frame(spark, root))
 
 
+def _stored_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The trip facts, computed once for plans that read them several times."""
+    return file_sinks.snapshot(fact_trips_frame(spark, root), "fact_trips")
+
+
+def next_pickup_after_dropoff(spark: SparkSession, root: str) -> DataFrame:
+    """How soon the next trip starts where each taxi trip ended."""
+    return dispatch.next_pickup_after_dropoff(_stored_fact(spark, root))
+
+
+def poolable_trips(spark: SparkSession, root: str) -> DataFrame:
+    """Taxi trips that could have shared a vehicle, each with its best partner."""
+    return dispatch.poolable_trips(_stored_fact(spark, root))
+
+
+def base_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """When each for-hire dispatching base operated without a longer pause."""
+    return dispatch.base_activity_sessions(TripTables(spark, root).fhv())
+
+
 def december_zone_demand(spark: SparkSession, root: str, start: str = "2021-12-01", end: str = "2022-01-01") -> DataFrame:
     """Hourly taxi pickups forecast for every zone from trips before `start`.
 

@@ -69,6 +69,11 @@ def month_start(ts) -> Column:
     return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.lit(1), zero, zero, zero)
 
 
+def file_month(source_file) -> Column:
+    """First instant of the month that a monthly file's name states, as in 'yellow_tripdata_2021-06.csv.gz'."""
+    return F.concat(F.regexp_extract(_col(source_file), r"_(\d{4}-\d{2})\.", 1), F.lit("-01")).try_cast("timestamp_ntz")
+
+
 def hour_start(ts) -> Column:
     """A zone-less timestamp truncated to its hour."""
     ts = _col(ts)

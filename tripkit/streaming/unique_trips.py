@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, St
 from pyspark.sql.types import StructType
 
 from tripkit.functions.columns import file_month, seconds
+from tripkit.schemas import YELLOW
 from tripkit.streaming.state import LATENESS, LATENESS_SECONDS, arriving_files, own_state, started, with_clock
 
 #: Seconds of pickups that share one piece of state.
@@ -84,10 +85,11 @@ def streamed_trips(spark: SparkSession, target: str, schema: StructType) -> Data
 
 
 # Reference SQL (DuckDB) over all files at once.
-UNIQUE_TRIPS_SQL = r"""
-WITH t AS (SELECT *, tpep_pickup_datetime < strptime(regexp_extract(source_file, '_(\d{4}-\d{2})\.', 1) || '-01', '%Y-%m-%d') - INTERVAL 2 DAY AS late
+_REMAINING = ", ".join(f"{name} NULLS LAST" for name in YELLOW.names if name != "tpep_dropoff_datetime")
+UNIQUE_TRIPS_SQL = rf"""
+WITH t AS (SELECT *, tpep_pickup_datetime < strptime(regexp_extract(source_file, '_(\d{{4}}-\d{{2}})\.', 1) || '-01', '%Y-%m-%d') - INTERVAL 2 DAY AS late
            FROM yellow_trips WHERE VendorID IS NOT NULL)
 SELECT * FROM t WHERE late
 UNION ALL SELECT * FROM t WHERE NOT late QUALIFY row_number() OVER (PARTITION BY VendorID, tpep_pickup_datetime
-  ORDER BY source_file, tpep_dropoff_datetime, COLUMNS(* EXCLUDE (source_file, tpep_dropoff_datetime, late)) NULLS LAST) = 1
+  ORDER BY source_file, tpep_dropoff_datetime, {_REMAINING}) = 1
 """

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tripkit.operators import cleaning, layout
 from tripkit.operators.conform import split_flagged, split_rejects, with_reject_reason
 from tripkit.operators.dedup import dedup_on_pickup
-from tripkit.plans import checks, core, demand, dispatch, questions, reconcile, reports, staging
+from tripkit.plans import bases, checks, core, demand, dispatch, flows, questions, reconcile, reports, staging
 from tripkit.schemas import FHVHV
 from tripkit.session import run_folder
 from tripkit.sinks import files as file_sinks
@@ -219,6 +219,35 @@ def base_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     return dispatch.base_activity_sessions(TripTables(spark, root).fhv())
 
 
+def zone_days_table(spark: SparkSession, root: str) -> DataFrame:
+    """Taxi trips per zone and day with the day's hours nested inside, written as table ``zone_days``."""
+    return flows.with_day_totals(table_sinks.replace_table(flows.zone_days(fact_trips_frame(spark, root)), "zone_days"))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Taxi revenue by borough, zone, month and payment type with every subtotal."""
+    return flows.revenue_subtotals(fact_trips_frame(spark, root))
+
+
+def zone_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How often a taxi that drifts from fare to fare is found in each zone."""
+    return flows.zone_importance(fact_trips_frame(spark, root), TripTables(spark, root).zones())
+
+
+def active_bases_any_period(spark: SparkSession, root: str, first: str = "2019-01-01", last: str = "2021-12-01") -> DataFrame:
+    """Estimated number of active for-hire bases in every span of months; table ``base_summaries`` keeps one summary per month."""
+    spark.sql("DROP TABLE IF EXISTS base_summaries")
+    bases.store_base_summaries(TripTables(spark, root).fhv(), "base_summaries")
+    return bases.active_bases(spark, "base_summaries", first, last)
+
+
+def fhv_clustered_both_ways(spark: SparkSession, root: str) -> DataFrame:
+    """For-hire trips laid out by dropoff time and pickup zone at once, with the file that holds each row."""
+    fhv = TripTables(spark, root).fhv()
+    stored = table_sinks.curve_clustered_table(fhv, "fhv_trips_both_ways", ["dropoff_datetime", "PULocationID"])
+    return stored.select(*fhv.columns, F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)$", 1).alias("file"))
+
+
 def december_zone_demand(spark: SparkSession, root: str, start: str = "2021-12-01", end: str = "2022-01-01") -> DataFrame:
     """Hourly taxi pickups forecast for every zone from trips before `start`.
 

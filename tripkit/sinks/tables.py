@@ -190,3 +190,30 @@ def partitioned_table(df: DataFrame, name: str, partition_col: str, tie_break: S
     each partition gets few files and a large partition is split over tasks."""
     return clustered_table(df, name, partition_col, [], tie_break=tie_break, num_partitions=num_partitions)
 
+
+def curve_position(df: DataFrame, columns: Sequence[str], bits: int = 4) -> Column:
+    """Position of each row on a curve that keeps rows together which are close in all `columns`.
+
+    Each column's values are cut into up to 2^`bits` - 1 ranges of about equally many
+    rows, with nulls before them, and the bits of the ranges' numbers are interleaved.
+    """
+    steps = (1 << bits) - 1
+    shares = [k / steps for k in range(1, steps)]
+    edges = df.agg(*(F.percentile_approx(F.col(c), shares).alias(c) for c in columns)).first()
+    position = F.lit(0)
+    for number, column in enumerate(columns):
+        part = F.lit(1)
+        for edge in sorted(set(edges[column] or [])):
+            part = part + F.when(F.col(column) > F.lit(edge), 1).otherwise(0)
+        part = F.when(F.col(column).isNull(), 0).otherwise(part)
+        for bit in range(bits):
+            position = position + F.shiftleft(F.shiftright(part, bit).bitwiseAND(1), bit * len(columns) + number)
+    return position
+
+
+def curve_clustered_table(df: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
+    """Write a table whose files each cover small ranges of all `columns`, so that a filter on any one of them skips most files.
+
+    The table has one more column, `cell`, by which it is partitioned.
+    """
+    return clustered_table(df.withColumn("cell", curve_position(df, columns)), name, "cell", list(columns))

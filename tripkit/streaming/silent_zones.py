@@ -101,8 +101,8 @@ def current_silences(spark: SparkSession, log: str) -> DataFrame:
 
 # Reference SQL (DuckDB) over all files at once.
 SILENT_ZONES_SQL = r"""
-WITH t AS (SELECT PULocationID AS zone, tpep_pickup_datetime AS at, strptime(regexp_extract(source_file, '_(\d{4}-\d{2})\.', 1) || '-01', '%Y-%m-%d') AS month FROM yellow_trips),
-counted AS (SELECT zone, at, LEAD(at) OVER (PARTITION BY zone ORDER BY at) AS next FROM t WHERE at >= month - INTERVAL 2 DAY AND at < month + INTERVAL 1 MONTH)
-SELECT zone, at AS silent_since, next AS resumed_at FROM counted
-WHERE date_diff('second', at, coalesce(next, (SELECT MAX(month) + INTERVAL 1 MONTH FROM t))) >= 86400
+WITH t AS (SELECT PULocationID AS zone, tpep_pickup_datetime AS pickup, strptime(regexp_extract(source_file, '_(\d{4}-\d{2})\.', 1) || '-01', '%Y-%m-%d') AS month FROM yellow_trips),
+counted AS (SELECT zone, pickup, LEAD(pickup) OVER (PARTITION BY zone ORDER BY pickup) AS later FROM t WHERE pickup >= month - INTERVAL 2 DAY AND pickup < month + INTERVAL 1 MONTH)
+SELECT zone, pickup AS silent_since, later AS resumed_at FROM counted
+WHERE date_diff('second', pickup, coalesce(later, (SELECT MAX(month) + INTERVAL 1 MONTH FROM t))) >= 86400
 """

@@ -40,3 +40,12 @@ def test_repeated_ids_and_empty_tables(spark, no_documents):
     docs = spark.createDataFrame([(1, LONG), (1, LONG + "\nmore"), (None, LONG), (2, LONG), (3, LONG)], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, r.n_dropped) for r in drop_shared_lines(docs).collect()) == [(0, 1), (1, 0), (1, 0), (2, 1), (3, 1)]
     assert drop_shared_lines(no_documents).count() == 0
+
+
+def test_counts_without_ansi_mode(spark, odd_documents):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert {r.n_dropped for r in drop_shared_lines(odd_documents).collect()} == {0}
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

@@ -24,21 +24,23 @@ UNDETERMINED = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 
 
-def language_dictionaries(labelled: DataFrame, documents: int = 128, excerpt: int = 1_000, size: int = 65_536, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> dict[str, bytes]:
+def language_dictionaries(labelled: DataFrame, documents: int = 32, languages: int = 256, text_column: str = "text", language_column: str = "lang") -> dict[str, bytes]:
     """Collect sample text for each language of a labelled table.
 
-    The sample is bounded: the first `excerpt` characters of at most `documents`
-    random texts per language, cut to `size` bytes. Rows without text or language
-    are skipped. An empty table gives no dictionaries.
+    The sample is bounded: `documents` different texts of each of the `languages` most
+    frequent languages, chosen by a hash of the text. Texts are taken whole. Rows
+    without text or language are skipped. An empty table gives no dictionaries.
     """
     bound_batches(labelled.sparkSession)
-    rows = labelled.select(F.col(language_column).alias("lang"), F.substring(text_column, 1, excerpt).alias("text"), F.xxhash64(id_column, text_column).alias("draw"))
-    first = Window.partitionBy("lang").orderBy("draw", "text")
-    sample = rows.where("lang is not null and trim(text) <> ''").withColumn("n", F.row_number().over(first)).where(F.col("n") <= documents)
-    texts: dict[str, list[str]] = {}
+    rows = labelled.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text"), F.xxhash64(text_column).alias("draw")).where("lang is not null and trim(text) <> ''")
+    texts = rows.groupBy("lang", "draw").agg(F.count("*").alias("copies"))
+    frequent = texts.groupBy("lang").agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "lang").limit(languages).select("lang")
+    chosen = texts.join(frequent, "lang", "left_semi").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("n") <= documents)
+    sample = rows.join(chosen.select("lang", "draw", "n"), ["lang", "draw"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
+    found: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "n").collect():
-        texts.setdefault(row["lang"], []).append(row["text"])
-    return {language: "\n".join(parts).lower().encode()[:size] for language, parts in texts.items()}
+        found.setdefault(row["lang"], []).append(row["text"])
+    return {language: "\n".join(parts).lower().encode() for language, parts in found.items()}
 
 
 def identified_language(text: Column, dictionaries: Mapping[str, bytes], least_margin: float = 0.005, level: int = 9, block: int = 2_048) -> Column:

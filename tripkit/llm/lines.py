@@ -92,5 +92,5 @@ def drop_shared_lines(docs: DataFrame, least_documents: int = 5, least_chars: in
     counted = joined.select("row", "dropped", lines.alias("lines"))
     text = F.when(F.col("dropped").isNull(), F.coalesce(F.col("row")[text_column], F.lit(""))).otherwise(kept)
     columns = {name: text if name == text_column else F.col("row")[name] for name in docs.columns}
-    columns |= {"n_lines": F.size("lines").cast("long"), "n_dropped": F.coalesce(F.size("dropped"), F.lit(0)).cast("long")}
+    columns |= {"n_lines": F.size("lines").cast("long"), "n_dropped": F.when(F.col("dropped").isNull(), 0).otherwise(F.size("dropped")).cast("long")}
     return counted.select(*(column.alias(name) for name, column in columns.items()))

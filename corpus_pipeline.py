@@ -8,7 +8,7 @@ say; rows that repeat a doc_id stay or go together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripkit.llm.decontamination import benchmark_overlaps
@@ -19,32 +19,42 @@ from tripkit.llm.similarity import similar_documents
 from tripkit.llm.storage import stored
 
 
+def _whole(docs: DataFrame) -> Column:
+    """A document's columns in one, where they can't clash with those that operators add."""
+    return F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("document")
+
+
+def _documents(frame: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of `docs` again, some of them changed."""
+    return frame.select(*(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
+
+
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents whose language can't be told, and fill in missing languages.
 
     Samples of the labelled documents themselves show what each language looks
     like. Without any label no language can be told, and no document stays.
     """
-    found = docs.withColumn("_found", identified_language(F.col("text"), language_dictionaries(docs)))
-    return found.where("_found.accepted").withColumn("lang", F.coalesce("lang", "_found.language")).select(docs.columns)
+    found = docs.select(_whole(docs), identified_language(F.col("text"), language_dictionaries(docs)).alias("found"))
+    return _documents(found.where("found.accepted"), docs, lang=F.coalesce("document.lang", "found.language"))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave long lines that five or more documents share in the first of them only; documents left without text go."""
-    kept = drop_shared_lines(docs).where(F.regexp_like("text", F.lit(r"\S")))
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    kept = drop_shared_lines(docs.select("doc_id", "text", _whole(docs))).where(F.regexp_like("text", F.lit(r"\S")))
+    return _documents(kept, docs, text=F.col("text"), n_chars=F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares 80 % of its runs of five words."""
-    first = similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    first = similar_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return docs.alias("d").join(first.alias("f"), F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")), "left_semi")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = benchmark_overlaps(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(leaks.select(F.col("doc_id").alias("leaking_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("leaking_id")), "left_anti")
+    return docs.alias("d").join(leaks.alias("l"), F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")), "left_anti")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

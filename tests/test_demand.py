@@ -83,3 +83,15 @@ def test_arrivals_change_only_what_they_touch(spark, sf0001):
     whole = jobs.monthly_zone_revenue_frame(spark, sf0001)
     assert again.select(whole.columns).exceptAll(whole).count() == 0 == whole.exceptAll(again.select(whole.columns)).count()
     assert {r.last_changed for r in after} == {"initial", "december"}
+
+
+def test_a_late_row_without_pickup_time_does_not_replace_a_better_one(spark, sf0001):
+    t = TripTables(spark, sf0001)
+    green = t.green().where("VendorID is not null").limit(1)
+    odd = lambda minutes, total: green.withColumns({
+        "lpep_pickup_datetime": F.lit(None).cast("timestamp_ntz"), "lpep_dropoff_datetime": F.lit(f"2021-05-01 10:{minutes}:00").cast("timestamp_ntz"),
+        "PULocationID": F.lit(7).cast("bigint"), "DOLocationID": F.lit(7).cast("bigint"), "total_amount": F.lit(total)})
+    mart = RevenueMart(spark, "no_pickup_test", t.zones())
+    mart.arrive(odd(10, 10.0), t.yellow().limit(0), "first")
+    found = mart.arrive(odd(30, 99.0), t.yellow().limit(0), "second").collect()
+    assert [(float(r.revenue_monthly_total_amount), r.last_changed) for r in found] == [(10.0, "first")]

@@ -210,3 +210,12 @@ def test_jdbc_round_trip(spark):
     jdbc.write_jdbc(df, url, "zones")
     back = jdbc.read_jdbc(spark, url, "zones").collect()
     assert sorted((r[0], r[2]) for r in back) == [(264, "NV"), (265, "NA")]
+
+
+def test_inferred_types_stay_plain(spark, tmp_path):
+    path = tmp_path / "flags.csv"
+    path.write_text("flag,large,small\ntrue,123456789012345678901,1\nfalse,5,2\n")
+    kinds = {"flag": "string", "large": "double", "small": "int"}
+    assert dict(csv.read_csv_inferred(spark, str(path)).dtypes) == kinds
+    assert {f.name: f.dataType.simpleString() for f in csv.sample_schema(spark, str(path), 10, str(tmp_path / "sample"))} == kinds
+    assert [r.flag for r in csv.read_csv_inferred(spark, str(path)).collect()] == ["true", "false"]

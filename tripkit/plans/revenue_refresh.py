@@ -20,7 +20,8 @@ MART_KEY = ["revenue_zone", "revenue_month", "service_type"]
 
 
 def _month(column: str):
-    return F.substring(F.col(column).cast("string"), 1, 7).alias("pickup_month")
+    """The month as text; trips without a pickup time have a month of their own, which can be asked for like others."""
+    return F.coalesce(F.substring(F.col(column).cast("string"), 1, 7), F.lit("none")).alias("pickup_month")
 
 
 class RevenueMart:
@@ -44,7 +45,7 @@ class RevenueMart:
         """
         arrived = {"green": green, "yellow": yellow}
         times = {service: TIME_COLUMNS[service] for service in arrived}
-        months = sorted({row[0] for service, trips in arrived.items() for row in trips.select(_month(times[service][0])).distinct().collect() if row[0]})
+        months = sorted({row[0] for service, trips in arrived.items() for row in trips.select(_month(times[service][0])).distinct().collect()})
         staged = {}
         for service, trips in arrived.items():
             pickup, dropoff = times[service]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripkit.functions.columns import month_start
@@ -31,20 +31,21 @@ def dim_zones(zones: DataFrame) -> DataFrame:
 
 def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame) -> DataFrame:
     """Staged green and yellow trips stacked, keeping trips whose pickup and
-    dropoff zones both exist with a known borough, with their names attached.
+    dropoff zones both exist with a known borough, with their names attached."""
+    return with_known_zones(tag(green_staged, "Green").unionByName(tag(yellow_staged, "Yellow")), zones).select(*FACT_COLUMNS)
+
+
+def with_known_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips between known zones with the names of both.
 
     The zone lookup is joined twice, for pickup and dropoff; it is small enough
     for Spark to broadcast, so trips are not shuffled for it.
     """
-    trips = tag(green_staged, "Green").unionByName(tag(yellow_staged, "Yellow"))
     known = known_zones(zones).select("LocationID", "Borough", "Zone")
     pu = known.select(F.col("LocationID").alias("__pu"), F.col("Borough").alias("pickup_borough"), F.col("Zone").alias("pickup_zone"))
     do = known.select(F.col("LocationID").alias("__do"), F.col("Borough").alias("dropoff_borough"), F.col("Zone").alias("dropoff_zone"))
-    return (
-        trips.join(pu, F.col("pickup_locationid") == F.col("__pu"), "inner")
-        .join(do, F.col("dropoff_locationid") == F.col("__do"), "inner")
-        .select(*FACT_COLUMNS)
-    )
+    joined = trips.join(pu, F.col("pickup_locationid") == F.col("__pu"), "inner").join(do, F.col("dropoff_locationid") == F.col("__do"), "inner")
+    return joined.drop("__pu", "__do")
 
 
 def fact_fhv_trips(fhv: DataFrame, zones: DataFrame) -> DataFrame:
@@ -80,17 +81,18 @@ def revenue_measures(trip_count: bool = True):
     return [*sums, *count, *means]
 
 
+def mart_keys() -> list[Column]:
+    """What the mart sums trips by."""
+    return [F.col("pickup_zone").alias("revenue_zone"), month_start("pickup_datetime").alias("revenue_month"), F.col("service_type")]
+
+
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
     """Revenue per pickup zone name, calendar month of pickup and service.
 
     Zone ids that share a name merge into one row. Aggregation is partial
     before the shuffle, so skewed zones cost no more than one row per task.
     """
-    return fact.groupBy(
-        F.col("pickup_zone").alias("revenue_zone"),
-        month_start("pickup_datetime").alias("revenue_month"),
-        F.col("service_type"),
-    ).agg(*revenue_measures(trip_count=True))
+    return fact.groupBy(*mart_keys()).agg(*revenue_measures(trip_count=True))
 
 
 # Reference SQL (DuckDB) for the zone dimension, the facts and the mart.

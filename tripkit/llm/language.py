@@ -36,7 +36,8 @@ def language_dictionaries(labelled: DataFrame, documents: int = 32, languages: i
     texts = rows.groupBy("lang", "draw").agg(F.count("*").alias("copies"))
     frequent = texts.groupBy("lang").agg(F.sum("copies").alias("n")).orderBy(F.desc("n"), "lang").limit(languages).select("lang")
     chosen = texts.join(frequent, "lang", "left_semi").withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("draw"))).where(F.col("n") <= documents)
-    sample = rows.join(chosen.select("lang", "draw", "n"), ["lang", "draw"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
+    # at most `languages` times `documents` rows of numbers, so that no text is shuffled to be chosen
+    sample = rows.join(F.broadcast(chosen.select("lang", "draw", "n")), ["lang", "draw"]).groupBy("lang", "n").agg(F.min("text").alias("text"))
     found: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "n").collect():
         found.setdefault(row["lang"], []).append(row["text"])

@@ -219,3 +219,37 @@ def test_inferred_types_stay_plain(spark, tmp_path):
     assert dict(csv.read_csv_inferred(spark, str(path)).dtypes) == kinds
     assert {f.name: f.dataType.simpleString() for f in csv.sample_schema(spark, str(path), 10, str(tmp_path / "sample"))} == kinds
     assert [r.flag for r in csv.read_csv_inferred(spark, str(path)).collect()] == ["true", "false"]
+
+
+def test_extended_table_stays_clustered(spark):
+    import pyarrow.parquet as pq
+
+    def delivery(source, days, bases="CAB"):
+        rows = [(b, None if d is None else dt.date(2021, 1, d), source, "") for d in days for b in bases]
+        return spark.createDataFrame(rows, "base string, day date, source string, written string")
+
+    def files():
+        return {f: pq.ParquetFile(f).read(columns=["base"]).column("base").to_pylist() for f in sorted(glob.glob(root + "/day=*/*.parquet"))}
+
+    def days():
+        return {(r.day and r.day.day, r.written): r["count"] for r in spark.table(name).groupBy("day", "written").count().collect()}
+
+    def extend(rows, label):
+        return tables.extend_clustered_table(rows, name, "day", ["base"], "source", stamp={"written": label})
+
+    name = "extended_" + os.urandom(3).hex()
+    tables.clustered_table(delivery("s1", [1, 2, None]).drop("written").withColumn("written", F.lit("first")), name, "day", ["base"])
+    root = _local(spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()[1])
+    before = files()
+    assert extend(delivery("s2", [2, 3, None], "BBD"), "second") == 15
+    assert days() == {(1, "first"): 3, (2, "second"): 6, (3, "second"): 3, (None, "second"): 6}
+    after = files()
+    assert {f for f in before if "day=2021-01-01" in f} == {f for f in after if "day=2021-01-01" in f}
+    for day in ("2021-01-02", "__HIVE_DEFAULT_PARTITION__"):
+        assert sum((bases for f, bases in after.items() if f"day={day}" in f), []) == ["A", "B", "B", "B", "C", "D"]
+    # a repeated delivery changes nothing; a corrected one leaves none of its old rows
+    extend(delivery("s2", [2, 3, None], "BBD"), "second")
+    assert days() == {(1, "first"): 3, (2, "second"): 6, (3, "second"): 3, (None, "second"): 6}
+    extend(delivery("s2", [4], "D"), "third")
+    assert days() == {(1, "first"): 3, (2, "third"): 3, (4, "third"): 1, (None, "third"): 3}
+    assert extend(delivery("s3", []), "fourth") == 0

@@ -17,13 +17,13 @@ from tripkit.operators import cleaning, layout
 from tripkit.operators.conform import split_flagged, split_rejects, with_reject_reason
 from tripkit.operators.dedup import dedup_on_pickup
 from tripkit.operators.unions import tag
-from tripkit.plans import bases, checks, core, demand, dispatch, flows, questions, reconcile, reports, staging
+from tripkit.plans import bases, checks, core, demand, dispatch, flows, profile, questions, reconcile, reports, staging
 from tripkit.schemas import FHVHV
 from tripkit.session import run_folder
 from tripkit.sinks import files as file_sinks
 from tripkit.sinks import tables as table_sinks
 from tripkit.sources import catalog
-from tripkit.sources.tables import TripTables
+from tripkit.sources.tables import TRIP_TABLES, TripTables
 from tripkit.functions.columns import base_id, trip_key
 
 # Columns of the typed high-volume for-hire trips, checked in this order.
@@ -564,6 +564,27 @@ def fhv_clustered_table(spark: SparkSession, root: str) -> DataFrame:
     return fhv_partitioned_table(spark, root, clustered=True)
 
 
+def deliver_clustered_fhv(trips: DataFrame, name: str, delivery: str) -> DataFrame:
+    """Bring delivered for-hire trips into table `name`, partitioned by dropoff date and sorted by affiliated base.
+
+    The table is created by the first delivery. Later ones lay out again only the days
+    they touch; `last_written` names the last delivery that touched a row's day.
+    """
+    keyed = trips.withColumns({"last_written": F.lit(delivery), "dropoff_date": F.to_date("dropoff_datetime")})
+    layout = {"partition_col": "dropoff_date", "cluster_by": ["Affiliated_base_number"], "tie_break": ["pickup_datetime"]}
+    if trips.sparkSession.catalog.tableExists(name):
+        table_sinks.extend_clustered_table(keyed, name, source_col="source_file", stamp={"last_written": delivery}, **layout)
+    else:
+        table_sinks.clustered_table(keyed, name, **layout)
+    return trips.sparkSession.table(name).drop("dropoff_date")
+
+
+def table_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """What every column of the trip tables and the zone lookup holds."""
+    t = TripTables(spark, root)
+    return profile.profile_tables({name: t.read(name) for name in TRIP_TABLES})
+
+
 def yellow_parquet(spark: SparkSession, root: str) -> DataFrame:
     return TripTables(spark, root).yellow()
 

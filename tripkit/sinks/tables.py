@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
 from tripkit.session import run_folder, table_path
+from tripkit.sinks.files import snapshot
 
 # The database that holds managed tables.
 MANAGED_DATABASE = "tripkit_managed"
@@ -142,6 +143,16 @@ def check_partition_count(df: DataFrame, partition_cols: Sequence[str], limit: i
     return n
 
 
+def _laid_out(df: DataFrame, partition_col: str, cluster_by: Sequence[str], tie_break: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Rows dealt to the write tasks in consecutive ranges and sorted within each task."""
+    keys = [partition_col, *cluster_by, *tie_break]
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or max(least, -(-df.count() // ROWS_PER_TASK))
+    return df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
+        *[F.col(k).asc_nulls_first() for k in [partition_col, *cluster_by]]
+    )
+
+
 def clustered_table(
     df: DataFrame,
     name: str,
@@ -169,11 +180,7 @@ def clustered_table(
     check_partition_count(df, [partition_col])
     if len(cluster_by) > MAX_CLUSTER_COLUMNS:
         raise ValueError(f"at most {MAX_CLUSTER_COLUMNS} clustering columns are allowed")
-    keys = [partition_col, *cluster_by, *tie_break]
-    n = num_partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_TASK))
-    laid_out = df.repartitionByRange(n, *[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(
-        *[F.col(k).asc_nulls_first() for k in [partition_col, *cluster_by]]
-    )
+    laid_out = _laid_out(df, partition_col, cluster_by, tie_break, num_partitions)
     (
         laid_out.write.mode("overwrite")
         .option("path", table_path(spark, name))
@@ -184,6 +191,55 @@ def clustered_table(
     return spark.table(name)
 
 
+def extend_clustered_table(
+    arriving: DataFrame,
+    name: str,
+    partition_col: str,
+    cluster_by: Sequence[str],
+    source_col: str,
+    tie_break: Sequence[str] = (),
+    stamp: Mapping[str, object] | None = None,
+) -> int:
+    """Add rows to a table written by :func:`clustered_table` so that it stays clustered.
+
+    Only partitions that the arriving rows belong to are laid out again, each as a
+    whole; files of the others stay as they are. `source_col` names the delivery that
+    a row came with. A delivery that the table already holds is replaced, wherever its
+    rows lie, so a repeated one changes no row and one that was corrected leaves nothing
+    of its old version behind. `stamp` gives values for columns that say when a
+    partition was last written: all its rows get them.
+
+    Rows without a `source_col` are always added. An empty delivery changes nothing.
+    Returns the number of rows in the partitions that were written.
+    """
+    spark = arriving.sparkSession
+    stored = spark.table(name)
+    stamps = {column: F.lit(value).cast(stored.schema[column].dataType) for column, value in (stamp or {}).items()}
+    sources = arriving.select(source_col).where(F.col(source_col).isNotNull()).distinct()
+    # a delivery's old rows may lie in partitions that no new row belongs to
+    delivered_before = stored.join(sources, source_col, "left_semi").select(partition_col)
+    touched = arriving.select(partition_col).union(delivered_before).distinct().limit(MAX_PARTITIONS + 1).collect()
+    if len(touched) > MAX_PARTITIONS:
+        raise ValueError(f"a delivery may touch at most {MAX_PARTITIONS} partitions")
+    if not touched:
+        return 0
+    values = [row[0] for row in touched if row[0] is not None]
+    in_touched = F.col(partition_col).isin(values)
+    if len(values) < len(touched):
+        in_touched = in_touched | F.col(partition_col).isNull()
+    kept = stored.where(in_touched).join(sources, source_col, "left_anti")
+    rows = kept.drop(*stamps).unionByName(arriving.drop(*stamps)).withColumns(stamps)
+    # The new layout is stored before any old file goes, so a job that dies in between loses nothing.
+    rows = snapshot(rows, name)
+    written = replace_partitions(_laid_out(rows, partition_col, cluster_by, tie_break), name, [partition_col])
+    left = {row[0] for row in rows.select(partition_col).distinct().collect()}
+    for (value,) in touched:
+        if value not in left:
+            text = "NULL" if value is None else f"'{value}'"
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (`{partition_col}` = {text})")
+    return written
+
+
 def partitioned_table(df: DataFrame, name: str, partition_col: str, tie_break: Sequence[str] = (),
                       num_partitions: int | None = None) -> DataFrame:
     """Write a table partitioned by one column, range-partitioning rows first so that

@@ -3,7 +3,7 @@ import random
 import numpy as np
 
 from tests.llm.conftest import odd_rows, sentence
-from tripkit.llm.substrings import drop_repeated_passages, first_holders
+from tripkit.llm.substrings import drop_repeated_passages, first_holders, holders_by_hash
 from tripkit.llm.suffixes import suffix_order
 
 
@@ -16,8 +16,9 @@ def test_suffix_order_on_small_alphabets():
 
 
 def test_first_holders_of_windows():
-    firsts = first_holders([b"abcdef", b"xabcdy", b"zzcdef"], np.array([3, 1, 2]), 4)
-    assert [f.tolist() for f in firsts] == [[1, 3, 2], [1, 1, 1], [2, 2, 2]]
+    for holders in (first_holders, holders_by_hash):
+        firsts = holders([b"abcdef", b"xabcdy", b"zzcdef"], np.array([3, 1, 2]), 4)
+        assert [f.tolist() for f in firsts] == [[1, 3, 2], [1, 1, 1], [2, 2, 2]]
 
 
 def without_repeats(rows, size=50):
@@ -50,3 +51,14 @@ def test_repeated_ids_and_empty_tables(spark, no_documents):
     docs = spark.createDataFrame([(1, text), (1, text), (1, "y" + text), (None, text)], "doc_id bigint, text string")
     assert sorted((r.doc_id or 0, len(r.kept)) for r in drop_repeated_passages(docs).collect()) == [(0, 0), (1, len(text)), (1, len(text)), (1, len(text) + 1)]
     assert drop_repeated_passages(no_documents).count() == 0
+
+
+def test_common_phrase_in_many_surroundings(spark):
+    draw = random.Random(3)
+    phrase = "this phrase of forty bytes is everywhere"
+    around = [sentence(k, 4) for k in range(12)]
+    rows = [(n, f"{draw.choice(around)} {phrase} {draw.choice(around)} {'-' * draw.randrange(90)}{phrase}") for n in range(120)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    for largest_sort in (0, 1_000_000):
+        got = {r.doc_id: bytes(r.kept) for r in drop_repeated_passages(docs, largest_sort=largest_sort).collect()}
+        assert got == without_repeats(rows)

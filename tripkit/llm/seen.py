@@ -25,10 +25,15 @@ BITS_PER_HELD_HASH = 512
 LEAST_HELD_HASHES = 100_000
 
 
+def bits_for_bytes(total: int, most: int = 1 << 29) -> int:
+    """Bits for a filter of all words of `total` bytes of text: a power of two, at least half the bytes and at most `most`."""
+    return min(most, max(1 << 20, 1 << (total // 2).bit_length()))
+
+
 def bits_for_words(texts: DataFrame, most: int = 1 << 29) -> int:
-    """Bits for a filter of all words of a text column: a power of two, at least half the texts' bytes and at most `most`."""
+    """Bits for a filter of all words of a text column, by :func:`bits_for_bytes`."""
     total = texts.select(F.octet_length(texts.columns[0]).alias("n")).agg(F.sum("n")).first()[0] or 0
-    return min(most, max(1 << 20, 1 << (total // 2).bit_length()))
+    return bits_for_bytes(total, most)
 
 
 def bit_positions(hashes: np.ndarray, bits: int) -> np.ndarray:

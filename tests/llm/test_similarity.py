@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import WORDS, odd_rows, sentence
-from tripkit.llm.similarity import similar_documents, similar_groups
+from tripkit.llm.similarity import SetParts, similar_documents, similar_groups
 
 SPACE = "[^\x20\x09-\x0d]+"
 
@@ -56,3 +56,18 @@ def test_blocks_compared_crosswise_find_the_same_pairs():
     linked = lambda a, b: len(np.intersect1d(sets[a], sets[b])) >= 0.8 * len(np.union1d(sets[a], sets[b]))
     assert all(whole[a] == whole[b] for a in range(40) for b in range(40) if linked(a, b))
     assert all(crossed[a] == crossed[b] for a in range(40) for b in range(40) if sides[a] != sides[b] and linked(a, b))
+
+
+def test_sets_meet_when_similar_and_not_through_single_ngrams():
+    draw = np.random.default_rng(2)
+    numbers = lambda size: draw.integers(0, 1 << 64, size, dtype=np.uint64)
+    often = numbers(3000)  # each is in several of the unrelated sets
+    sets = [np.unique(np.append(draw.choice(often, 60, replace=False), numbers(240))) for _ in range(300)]
+    near = [np.unique(np.append(s[draw.permutation(len(s))[:280]], numbers(20))) for s in sets[:50]]
+    hashes = np.concatenate(sets + near)
+    bounds = np.cumsum([0] + [len(s) for s in sets + near])
+    keys, owner = SetParts(Fraction(85, 100)).keys(hashes, bounds, np.zeros(len(hashes), dtype=bool))
+    found = [set(keys[owner == k].tolist()) for k in range(350)]
+    assert all(found[k] & found[300 + k] for k in range(50))
+    met = sum(bool(found[a] & found[b]) for a in range(300) for b in range(a))
+    assert met < 10

@@ -1,10 +1,11 @@
 """Group documents whose sets of word n-grams are alike by Jaccard similarity.
 
-N-grams are ordered from rare to common. Two similar sets must then share an
-n-gram among the first few of each, so only this prefix is joined, and n-grams
-that occur in one document only aren't shipped at all. Documents that the join
-connects are compared in bounded blocks, where length, positional and suffix
-filters leave few pairs to verify, each once.
+The range of hash values is cut into a few more parts than two similar sets can
+have different n-grams, so some parts are equal in both. Documents are joined on
+the hashes of parts that hold several n-grams, which unrelated texts hardly ever
+share, however many there are; parts that occur in one document only aren't
+shipped at all. Documents that the join connects are compared in bounded blocks,
+where length, positional and suffix filters leave few pairs to verify, each once.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from tripkit.llm.storage import bound_batches, stored
 
 #: An n-gram found in so many documents of one Arrow batch is common.
 COMMON = 8
+#: Counters for the n-grams of one Arrow batch.
+COUNTERS = 1 << 22
 #: N-grams in a block of documents that are compared with each other.
 BLOCK_NGRAMS = 2_000_000
 #: Ranges of the n-gram order that the suffix filter counts separately.
@@ -43,18 +46,72 @@ def _signatures(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return [row.tobytes() for row in parts]
 
 
+class SetParts:
+    """Cuts sets of n-gram hashes into parts, of which any two similar sets have one in common.
+
+    An n-gram that one of two sets lacks changes one part. With more parts than such
+    n-grams, some parts are equal. Sets are cut alike when their sizes are in one band.
+    """
+
+    def __init__(self, least: Fraction):
+        self.least = least
+        steps = np.arange(0, 40, -3 * np.log(float(least))) if least < 1 else np.zeros(1)
+        self.edges = np.append(np.unique(np.ceil(np.exp(steps))), 1 << 60).astype(np.int64)
+        most = self._different(np.minimum(self.edges[1:] - 1, 1 << 31))
+        # the more parts, the more of those with few n-grams can be left out
+        self.parts = np.minimum(1 + most + (most + 4) // 5, (1 << 31) - 1)
+
+    def _different(self, sizes: np.ndarray) -> np.ndarray:
+        """N-grams that only one of two similar sets has, at most."""
+        return sizes * (self.least.denominator - self.least.numerator) // self.least.numerator
+
+    def keys(self, hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the parts to be joined on, and the set of each; n-grams ascend in each set, and `common` marks frequent ones."""
+        sizes = np.diff(bounds)
+        band = np.searchsorted(self.edges, sizes, side="right") - 1
+        largest = sizes * self.least.denominator // self.least.numerator
+        # a set whose larger partners can be in the next band is also cut as they are
+        found = [self._band_keys(hashes, bounds, common, np.flatnonzero(sizes), band)]
+        found.append(self._band_keys(hashes, bounds, common, np.flatnonzero((sizes > 0) & (largest >= self.edges[band + 1])), band + 1))
+        return np.concatenate([keys for keys, _ in found]), np.concatenate([owner for _, owner in found])
+
+    def _band_keys(self, hashes: np.ndarray, bounds: np.ndarray, common: np.ndarray, chosen: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(chosen):
+            return np.zeros(0, dtype=np.uint64), chosen
+        sizes, band = np.diff(bounds)[chosen], band[chosen]
+        at = np.arange(sizes.sum()) + np.repeat(bounds[chosen] - np.cumsum(sizes) + sizes, sizes)
+        owner, hashes, common = np.repeat(np.arange(len(chosen)), sizes), hashes[at], common[at]
+        part = (hashes >> np.uint64(32)) * self.parts[band].astype(np.uint64)[owner] >> np.uint64(32)
+        start = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])))
+        # parts with many n-grams come first, above all with rare ones
+        weight = np.add.reduceat(np.where(common, 1, 16), start)
+        owner, place = owner[start], mix(part[start] << np.uint64(32) | band[owner[start]].astype(np.uint64))
+        keys = mix(np.add.reduceat(mix(hashes), start) ^ place)
+        order = np.lexsort((keys, -weight, owner))
+        first = np.searchsorted(owner, np.arange(len(chosen)))
+        needed = self._different(sizes) + 1
+        used = order[np.arange(len(order)) - first[owner] < needed[owner]]
+        # sets with too few filled parts may have only empty ones in common
+        short = np.flatnonzero(np.diff(np.append(first, len(owner))) < needed)
+        return np.concatenate([keys[used], mix(~band[short].astype(np.uint64))]), chosen[np.concatenate([owner[used], short])]
+
+
 def _id_hashes(column: pa.Array) -> np.ndarray:
     return mix(column.to_numpy().view(np.uint64))
 
 
 class SetBlock:
-    """Sets of n-grams to be compared, each in the common rare-first order."""
+    """Sets of n-grams to be compared, each put in order from n-grams that are rare here to common ones."""
 
     def __init__(self, sets: list[np.ndarray], least: Fraction):
         self.least = least
         self.sizes = np.array([len(s) for s in sets])
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
-        _, self.tokens = np.unique(np.concatenate(sets), return_inverse=True)
+        _, tokens, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), dtype=np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        tokens = rank[tokens]
+        self.tokens = tokens[np.lexsort((tokens, np.repeat(np.arange(len(sets)), self.sizes)))]
         needed = -(-self.sizes * least.numerator // least.denominator)
         self.prefixes = self.sizes - needed + 1
         owner = np.repeat(np.arange(len(sets)), self.prefixes)
@@ -139,62 +196,55 @@ def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float =
 
     Null texts and texts without words have an empty set and a group of their own.
     Rows that repeat an id are compared each by its own text and share their links. Other columns are
-    ignored. An empty table gives no rows. The filter of n-grams
+    ignored. An empty table gives no rows. The filter of parts of sets
     that occur more than once grows with the texts up to `most_filter_bits`; beyond
-    that more of each prefix is shuffled and the result stays the same.
+    that more of them are shuffled and the result stays the same.
     """
     spark = docs.sparkSession
     bound_batches(spark)
     least = Fraction(least_similarity).limit_denominator(10_000)
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
-    def all_ngrams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, hashes, _ in _sets(batch.column(0), words):
-            yield hashes
+    set_parts = SetParts(least)
 
     def common_ngrams(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        found = [repeats[contains(repeated.value, repeats)] for repeats in all_ngrams(batch)]
-        values, counts = np.unique(np.concatenate(found or [np.zeros(0, dtype=np.uint64)]), return_counts=True)
+        found = [hashes for _, hashes, _ in _sets(batch.column(0), words)]
+        counts = np.zeros(COUNTERS, dtype=np.int64)
+        for hashes in found:
+            counts += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        often = [hashes[counts[(hashes % np.uint64(COUNTERS)).astype(np.int64)] >= COMMON] for hashes in found]
+        values, counts = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *often]), return_counts=True)
         yield values[counts >= COMMON]
 
-    repeated = spark.sparkContext.broadcast(seen_filter(texts.select("text"), all_ngrams, times=2, bits=bits_for_words(texts.select("text"), most_filter_bits)))
     common = spark.sparkContext.broadcast(seen_filter(texts.select("text"), common_ngrams, times=1, bits=1 << 24))
 
-    def rare_first(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Order each text's hashes from rare to common; also return how common each is, 0 for a single occurrence."""
-        level = contains(repeated.value, hashes).astype(np.int8)
-        again = np.flatnonzero(level)
-        level[again] += contains(common.value, hashes[again])
-        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        order = np.argsort(owner * 3 + level, kind="stable")
-        return hashes[order], level[order]
+    def all_keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, hashes, bounds in _sets(batch.column(0), words):
+            yield set_parts.keys(hashes, bounds, contains(common.value, hashes))[0]
 
+    repeated = spark.sparkContext.broadcast(seen_filter(texts.select("text"), all_keys, times=2, bits=bits_for_words(texts.select("text"), most_filter_bits)))
     id_type = docs.schema[id_column].dataType.simpleString()
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeated_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, hashes, bounds in _sets(batch.column(1), words):
-                signatures = _signatures(hashes, bounds)
-                hashes, level = rare_first(hashes, bounds)
                 sizes = np.diff(bounds)
-                prefix = np.where(sizes > 0, sizes + (-sizes * least.numerator // least.denominator) + 1, 0)
-                place = np.arange(len(hashes)) - np.repeat(bounds[:-1], sizes)
-                used = (place < np.repeat(prefix, sizes)) & (level > 0)
-                cuts = np.concatenate([[0], np.cumsum(used)])[bounds]
+                keys, owner = set_parts.keys(hashes, bounds, contains(common.value, hashes))
+                used = contains(repeated.value, keys)
+                keys, owner = keys[used], owner[used]
+                order = np.argsort(owner, kind="stable")
+                cuts = np.searchsorted(owner[order], np.arange(len(sizes) + 1))
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, len(sizes)), pa.array(signatures, pa.binary()), pa.array(sizes, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes[used].view(np.int64))),
-                ], names=["id", "signature", "size", "prefix"])
+                    batch.column(0).slice(first, len(sizes)), pa.array(_signatures(hashes, bounds), pa.binary()), pa.array(sizes, pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys[order].view(np.int64))),
+                ], names=["id", "signature", "size", "parts"])
 
-    sets = stored(texts.mapInArrow(prefixes, f"id {id_type}, signature binary, size bigint, prefix array<bigint>"), "ngram_prefixes")
+    sets = stored(texts.mapInArrow(repeated_parts, f"id {id_type}, signature binary, size bigint, parts array<bigint>"), "ngram_parts")
     filled = sets.where("size > 0")
     # equal sets need no comparison: the smallest id stands for them
     classes = stored(filled.groupBy("signature").agg(F.min("id").alias("member"), F.first("size").alias("size")), "ngram_sets")
 
-    # similar sizes fall into the same band or into neighbouring ones
-    band = F.floor(F.log("size") / float(np.log(1 / float(least)) + 1e-9)) if least < 1 else F.col("size")
-    postings = filled.withColumn("band", band).select("signature", "band", F.explode("prefix").alias("ngram"))
-    postings = postings.select("signature", F.explode(F.array(F.xxhash64("ngram", "band"), F.xxhash64("ngram", F.col("band") + 1))).alias("key"))
+    postings = filled.select("signature", F.explode("parts").alias("key"))
     shared = postings.groupBy("key").agg(F.min("signature").alias("other"), F.max("signature").alias("last")).where("other <> last").select("key", "other")
     met = postings.join(shared, "key").where("signature <> other").select("signature", "other").distinct()
     named = classes.select("signature", "member")
@@ -217,7 +267,6 @@ def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float =
             batch = batch.filter(pa.array(contains(compared.value, _id_hashes(batch.column(2)))))
             for first, hashes, bounds in _sets(batch.column(1), words):
                 signatures = _signatures(hashes, bounds)
-                hashes, _ = rare_first(hashes, bounds)
                 ngrams = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(ngrams)), pa.array(signatures, pa.binary()), pa.array(ngrams, pa.binary())], names=["member", "signature", "ngrams"])
 

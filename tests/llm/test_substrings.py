@@ -1,9 +1,11 @@
 import random
+import tracemalloc
 
 import numpy as np
 
 from tests.llm.conftest import odd_rows, sentence
-from tripkit.llm.substrings import drop_repeated_passages, first_holders, holders_by_hash
+from tripkit.llm.hashing import Texts
+from tripkit.llm.substrings import Parts, anchored_stretches, drop_repeated_passages, first_holders, holders_by_hash, passage_runs
 from tripkit.llm.suffixes import suffix_order
 
 
@@ -62,3 +64,22 @@ def test_common_phrase_in_many_surroundings(spark):
     for largest_sort in (0, 1_000_000):
         got = {r.doc_id: bytes(r.kept) for r in drop_repeated_passages(docs, largest_sort=largest_sort).collect()}
         assert got == without_repeats(rows)
+
+
+def test_memory_follows_a_portion_of_the_stretches():
+    draw = np.random.default_rng(4)
+    once = draw.integers(97, 123, 4_000_000).astype(np.uint8)  # made-up letters
+    again = once.copy()
+    again[::37] = 48  # short grams stay, but no window does
+    data = np.concatenate([once, again])
+    found = anchored_stretches(Texts(0, data, np.arange(0, 8_000_001, 1000)), 50)
+    length = found.windows + 49
+    text = b"".join(data[a : a + n].tobytes() for a, n in zip(found.start.tolist(), length.tolist(), strict=True))
+    parts = Parts.distinct(found.anchor, found.content, found.owner, found.owner, length, text)
+    parts = parts.take(np.flatnonzero(~parts.alone()))
+    tracemalloc.start()
+    assert sum(len(content) for content, *_ in passage_runs(parts, 50)) == 0
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(parts.text) > 5_000_000
+    assert peak < 25 * len(parts.text)

@@ -33,9 +33,11 @@ PORTION_BYTES = 50_000
 #: An anchor with more bytes of different stretches is settled by the hashes of its windows.
 LARGEST_SORT = 1_000_000
 #: Bytes of stretches, with their numbers, that a task gathers before it packs them.
-HELD_BYTES = 50_000_000
+HELD_BYTES = 32_000_000
 #: Bytes of text for each task that compares stretches.
-TEXT_PER_TASK = 64_000_000
+TEXT_PER_TASK = 16_000_000
+#: Bytes of stretches that are compared at once; their hashes take many times as much. The stretches of one anchor may exceed it.
+COMPARED_BYTES = 2_000_000
 
 _CODES = mix(np.arange(1_000, 1_256, dtype=np.uint64))
 
@@ -147,6 +149,17 @@ class Parts(NamedTuple):
     def take(self, chosen: np.ndarray) -> Parts:
         return Parts(*(column[chosen] for column in self[:5]), _pieces(self.text, self.length, chosen))
 
+    def slices(self, size: int) -> Iterator[Parts]:
+        """Consecutive parts of about `size` bytes of text; an anchor's stretches stay together."""
+        ends = np.cumsum(self.length)
+        last_of_anchor = np.flatnonzero(np.append(self.anchor[1:] != self.anchor[:-1], True))
+        portion = ends[last_of_anchor] // size
+        stops = last_of_anchor[np.append(portion[1:] != portion[:-1], True)] + 1
+        start = byte = 0
+        for stop, end in zip(stops.tolist(), ends[stops - 1].tolist(), strict=True):
+            yield Parts(*(column[start:stop] for column in self[:5]), self.text[byte:end])
+            start, byte = stop, end
+
     def alone(self) -> np.ndarray:
         """Whether each stretch is the only one of its anchor; stretches are in the order of anchors."""
         new = np.append(True, self.anchor[1:] != self.anchor[:-1])
@@ -197,8 +210,12 @@ def may_share_windows(parts: Parts, window: int) -> np.ndarray:
 def passage_runs(parts: Parts, window: int, largest_sort: int = LARGEST_SORT) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(content, first window, windows, first holder) of what later holders must drop, for anchors with several stretches; parts are in the order of anchors."""
     varied = parts.take(np.flatnonzero(~parts.alone()))
-    if not len(varied.anchor):
-        return
+    if len(varied.anchor):
+        for some in varied.slices(COMPARED_BYTES):
+            yield from _runs_of_varied(some, window, largest_sort)
+
+
+def _runs_of_varied(varied: Parts, window: int, largest_sort: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     shared = may_share_windows(varied, window)
     plain = np.flatnonzero(~shared & (varied.first < varied.last))
     yield varied.content[plain], np.zeros(len(plain), dtype=np.int64), varied.length[plain] - window + 1, varied.first[plain]
@@ -325,11 +342,15 @@ def drop_repeated_passages(
     several_stretches = settled.where("anchor IS NOT NULL").select("anchor")
     varied = spark.sparkContext.broadcast(seen_filter(several_stretches, lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), times=1, bits=bits))
     runs = by_anchor(varied, with_text=True).mapInArrow(compare, "content bigint, skip int, windows int, first bigint")
-    runs = runs.union(settled.where("anchor IS NULL").select("content", F.lit(0).alias("skip"), "windows", "first"))
+    runs = stored(runs.union(settled.where("anchor IS NULL").select("content", F.lit(0).alias("skip"), "windows", "first")), "passage_runs")
+    losing = spark.sparkContext.broadcast(seen_filter(runs.select("content"), lambda batch: iter([batch.column(0).to_numpy().view(np.uint64)]), times=1, bits=bits))
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts, found in suspects(batch.column(0), repeated):
+            for texts in text_slices(batch.column(0)):
+                found = anchored_stretches(texts, window)
+                chosen = contains(losing.value, found.content)
+                found = Stretches(*(part[chosen] for part in found))
                 row = texts.first + found.owner
                 start = found.start - texts.offsets[found.owner]
                 yield pa.RecordBatch.from_arrays([

@@ -58,7 +58,8 @@ def test_blocks_compared_crosswise_find_the_same_pairs():
     assert all(crossed[a] == crossed[b] for a in range(40) for b in range(40) if sides[a] != sides[b] and linked(a, b))
 
 
-def test_sets_meet_when_similar_and_not_through_single_ngrams():
+@pytest.mark.parametrize("least", [Fraction(80, 100), Fraction(85, 100)])
+def test_sets_meet_when_similar_and_not_through_single_ngrams(least):
     draw = np.random.default_rng(2)
     numbers = lambda size: draw.integers(0, 1 << 64, size, dtype=np.uint64)
     often = numbers(3000)  # each is in several of the unrelated sets
@@ -66,7 +67,7 @@ def test_sets_meet_when_similar_and_not_through_single_ngrams():
     near = [np.unique(np.append(s[draw.permutation(len(s))[:280]], numbers(20))) for s in sets[:50]]
     hashes = np.concatenate(sets + near)
     bounds = np.cumsum([0] + [len(s) for s in sets + near])
-    keys, owner = SetParts(Fraction(85, 100)).keys(hashes, bounds, np.zeros(len(hashes), dtype=bool))
+    keys, owner = SetParts(least).keys(hashes, bounds, np.zeros(len(hashes), dtype=bool))
     found = [set(keys[owner == k].tolist()) for k in range(350)]
     assert all(found[k] & found[300 + k] for k in range(50))
     met = sum(bool(found[a] & found[b]) for a in range(300) for b in range(a))

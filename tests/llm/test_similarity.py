@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.conftest import WORDS, odd_rows, sentence
-from tripkit.llm.similarity import SetParts, similar_documents, similar_groups
+from tripkit.llm.similarity import SetParts, sets_that_meet, similar_documents, similar_groups
 
 SPACE = "[^\x20\x09-\x0d]+"
 
@@ -72,3 +72,12 @@ def test_sets_meet_when_similar_and_not_through_single_ngrams(least):
     assert all(found[k] & found[300 + k] for k in range(50))
     met = sum(bool(found[a] & found[b]) for a in range(300) for b in range(a))
     assert met < 10
+
+
+def test_parts_are_shuffled_once(spark):
+    rows = [(5, 1), (7, 1), (9, 1), (9, 2), (4, 2), (3, 3), (8, 4), (8, 4)]
+    met = sets_that_meet(spark.createDataFrame(rows, "set bigint, key bigint"))
+    assert sorted(map(tuple, met.collect())) == [(7, 5), (9, 4), (9, 5)]
+    plan = met._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan
+    assert met._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning(key") == 1

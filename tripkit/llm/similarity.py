@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.llm.components import connected_components
@@ -185,6 +185,16 @@ def similar_groups(sets: list[np.ndarray], sides: np.ndarray, least: Fraction) -
     return group
 
 
+def sets_that_meet(postings: DataFrame) -> DataFrame:
+    """Link each set to the smallest one that has a part in common with it; `postings` has one row (set, key) per part.
+
+    In a large corpus nearly all postings get past the filter of repeated parts, so
+    they are short and shuffled once.
+    """
+    lowest = F.min("set").over(Window.partitionBy("key"))
+    return postings.withColumn("other", lowest).where("set <> other").select("set", "other").distinct()
+
+
 def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float = 0.8, most_filter_bits: int = 1 << 29, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Put documents into one group when a chain of similar documents connects them.
 
@@ -244,11 +254,9 @@ def similar_documents(docs: DataFrame, words: int = 5, least_similarity: float =
     # equal sets need no comparison: the smallest id stands for them
     classes = stored(filled.groupBy("signature").agg(F.min("id").alias("member"), F.first("size").alias("size")), "ngram_sets")
 
-    postings = filled.select("signature", F.explode("parts").alias("key"))
-    shared = postings.groupBy("key").agg(F.min("signature").alias("other"), F.max("signature").alias("last")).where("other <> last").select("key", "other")
-    met = postings.join(shared, "key").where("signature <> other").select("signature", "other").distinct()
-    named = classes.select("signature", "member")
-    edges = met.join(named, "signature").select(F.col("member").alias("a"), F.col("other").alias("signature")).join(named, "signature").select("a", F.col("member").alias("b"))
+    met = sets_that_meet(filled.select(F.xxhash64("signature").alias("set"), F.explode("parts").alias("key")))
+    named = classes.select(F.xxhash64("signature").alias("set"), "member")
+    edges = met.join(named, "set").select(F.col("member").alias("a"), F.col("other").alias("set")).join(named, "set").select("a", F.col("member").alias("b"))
     met_groups = connected_components(edges)
     members = met_groups.union(met_groups.select("component", "component").distinct())
 

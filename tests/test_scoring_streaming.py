@@ -29,6 +29,14 @@ def test_user_function_matches_native_rule_on_all_bases(spark, sf001):
     assert both.where(~F.col("py").eqNullSafe(F.col("jvm"))).count() == 0
 
 
+def test_training_rows_are_dealt_to_enough_tasks(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    dealt = scoring.dealt_evenly(rows, 100)
+    sizes = [row["count"] for row in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 10 and max(sizes) <= 110 and sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert scoring.dealt_evenly(rows, 500).rdd.getNumPartitions() == 2
+
+
 def test_tip_model_beats_mean_baseline(spark, sf001):
     from tripkit import jobs
 

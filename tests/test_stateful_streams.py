@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tripkit.streaming.silent_zones import current_silences, start_silent_zones
-from tripkit.streaming.unique_trips import start_unique_trips, streamed_trips
+from tripkit.streaming.unique_trips import _steps, start_unique_trips, streamed_trips
 
 SCHEMA = pa.schema([("VendorID", pa.string()), ("tpep_pickup_datetime", pa.timestamp("us")), ("tpep_dropoff_datetime", pa.timestamp("us")),
                     ("total_amount", pa.float64()), ("PULocationID", pa.int64()), ("source_file", pa.string())])
@@ -52,6 +52,20 @@ def test_trips_pass_once_and_old_state_is_forgotten(spark, tmp_path):
     assert sorted(second for row in kept.collect() for second in row.value.pickups) == [int((t - at(1, 1, year=1970)).total_seconds()) for t in (at(6, 3), far)]
 
 
+def test_trips_of_a_stretch_reach_their_state_as_one_row():
+    pickups = [0, 5, 5, 5, 5, 9] * 1000
+    amounts = [1.0, None, float("nan"), 3.0, 2.0, float("nan")] * 1000
+    day = [at(1, 1) + dt.timedelta(seconds=s) for s in pickups]
+    trips = pa.table([["1"] * 6000, day, day, amounts, [7] * 6000, ["yellow_tripdata_2021-01.csv.gz"] * 6000], schema=SCHEMA)
+    timed = trips.append_column("_second", pa.array(pickups)).append_column("_stretch", pa.array([0] * 6000)).append_column("_clock", pa.array([0] * 6000))
+    steps = _steps(SCHEMA.names, "tpep_dropoff_datetime")
+    (groups,) = steps.pack(iter(timed.to_batches(max_chunksize=1000)))
+    assert groups.select(["VendorID", "_clock", "_stretch"]).to_pylist() == [{"VendorID": "1", "_clock": 0, "_stretch": 0}]
+    (kept,) = steps.unpack(iter([groups.select(["_trips"])]))
+    assert kept.schema.names == SCHEMA.names
+    assert [str(amount) for amount in kept["total_amount"].to_pylist()] == ["1.0", "2.0", "nan"]
+
+
 def test_silences_are_raised_by_time_and_mended_by_late_trips(spark, tmp_path):
     source, log, progress = tmp_path / "in", str(tmp_path / "log"), str(tmp_path / "progress")
 

@@ -7,8 +7,13 @@ time any more, so state covers days and not years.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
@@ -20,15 +25,67 @@ from tripkit.streaming.state import LATENESS, LATENESS_SECONDS, arriving_files,
 
 #: Seconds of pickups that share one piece of state.
 STRETCH = 6 * 3600
+#: Trips that a task gathers before it packs them.
+HELD_ROWS = 300_000
 
 
-def _first_of_each_pickup(columns: list[str], dropoff: str) -> StatefulProcessor:
-    """Emits the first row of every pickup second that wasn't seen before."""
+class _Steps(NamedTuple):
+    """What happens to trips before, in and after the stateful operator."""
+
+    pack: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    first_of_each_pickup: StatefulProcessor
+    unpack: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def _steps(columns: list[str], dropoff: str) -> _Steps:
+    """Trips of one vendor and stretch travel as one packed table, so that no step handles them row by row."""
     order = ["source_file", dropoff, *(name for name in columns if name not in ("source_file", dropoff))]
+    group = ["VendorID", "_clock", "_stretch"]
+
+    def starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+        """Whether each row of a sorted table has other keys than the row before."""
+        new = np.zeros(len(table), dtype=bool)
+        new[:1] = True
+        for key in keys:
+            new[1:] |= pc.not_equal(table[key][1:], table[key][:-1]).to_numpy()
+        return new
 
-    def rank(row: Row) -> list[tuple]:
+    def first_rows(table: pa.Table, keys: list[str]) -> pa.Table:
         # nulls last, and before them NaN
-        return [(2,) if row[name] is None else (0, row[name]) if row[name] == row[name] else (1,) for name in order]
+        table = table.combine_chunks().sort_by([(name, "ascending") for name in [*keys, *order]])
+        return table.filter(pa.array(starts(table, keys)))
+
+    def packed(table: pa.Table) -> bytes:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema) as stream:
+            stream.write_table(table)
+        return sink.getvalue().to_pybytes()
+
+    def unpacked(data: bytes) -> pa.Table:
+        return pa.ipc.open_stream(data).read_all()
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def groups(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = first_rows(pa.Table.from_batches(held), ["VendorID", "_clock", "_second"])
+            cuts = np.append(np.flatnonzero(starts(table, group)), len(table))
+            heads = table.select(group).take(pa.array(cuts[:-1])).combine_chunks()
+            tables = [packed(table.slice(a, b - a).select([*columns, "_second"])) for a, b in pairwise(cuts.tolist())]
+            return heads.append_column("_trips", pa.array(tables, pa.binary())).to_batches()[0]
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+            if sum(map(len, held)) >= HELD_ROWS:
+                yield groups(held)
+                held = []
+        if held:
+            yield groups(held)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(0):
+                yield from unpacked(data.as_py()).select(columns).to_batches()
 
     # a class of this function is sent whole to the worker that prepares the stream, which can't import the library
     class FirstOfEachPickup(StatefulProcessor):
@@ -37,17 +94,14 @@ def _first_of_each_pickup(columns: list[str], dropoff: str) -> StatefulProcessor
             self.seen = handle.getValueState("seen", "pickups array<bigint>")
 
         def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-            known = set(self.seen.get()[0]) if self.seen.exists() else set()
+            known = self.seen.get()[0] if self.seen.exists() else []
             if not known:
                 self.handle.registerTimer(1000 * ((key[1] + 1) * STRETCH + LATENESS_SECONDS))
-            first: dict[int, Row] = {}
-            for row in rows:
-                second = row["_second"]
-                if second not in known and (second not in first or rank(row) < rank(first[second])):
-                    first[second] = row
-            self.seen.update((sorted(known | first.keys()),))
-            for row in first.values():
-                yield Row(**{name: row[name] for name in columns})
+            trips = first_rows(pa.concat_tables([unpacked(row["_trips"]) for row in rows]), ["_second"])
+            trips = trips.filter(pa.array(~np.isin(trips["_second"].to_numpy(), np.array(known, dtype=np.int64))))
+            if len(trips):
+                self.seen.update((sorted([*known, *trips["_second"].to_pylist()]),))
+                yield Row(_trips=packed(trips))
 
         def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
             self.seen.clear()
@@ -56,7 +110,7 @@ def _first_of_each_pickup(columns: list[str], dropoff: str) -> StatefulProcessor
         def close(self) -> None:
             pass
 
-    return FirstOfEachPickup()
+    return _Steps(pack, FirstOfEachPickup(), unpack)
 
 
 def start_unique_trips(spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str, pickup: str = "tpep_pickup_datetime",
@@ -72,9 +126,12 @@ def start_unique_trips(spark: SparkSession, source: str, schema: StructType, tar
     rows = arriving_files(spark, source, schema, files_per_batch).where("VendorID is not null")
     late = F.col(pickup) < file_month("source_file") - F.expr(f"interval {LATENESS}")
     second = seconds(pickup)
-    trips = with_clock(rows.where(~late), seconds(file_month("source_file"))).withColumn("_second", second).withColumn("_stretch", F.floor(second / STRETCH))
+    timed = rows.where(~late).withColumns({"_second": second, "_stretch": F.floor(second / STRETCH), "_clock": seconds(file_month("source_file"))})
+    steps = _steps(schema.names, dropoff)
+    vendor = schema["VendorID"].dataType.simpleString()
+    groups = with_clock(timed.mapInArrow(steps.pack, f"VendorID {vendor}, _clock bigint, _stretch bigint, _trips binary"), F.col("_clock"))
     with own_state(spark):
-        unique = trips.groupBy("VendorID", "_stretch").transformWithState(_first_of_each_pickup(schema.names, dropoff), schema, "Append", "EventTime")
+        unique = groups.groupBy("VendorID", "_stretch").transformWithState(steps.first_of_each_pickup, "_trips binary", "Append", "EventTime").mapInArrow(steps.unpack, schema)
         return [started(unique, f"{target}/trips", f"{checkpoint}/trips", available_now), started(rows.where(late), f"{target}/late", f"{checkpoint}/late", available_now)]
 
 

@@ -85,6 +85,20 @@ def test_arrivals_change_only_what_they_touch(spark, sf0001):
     assert {r.last_changed for r in after} == {"initial", "december"}
 
 
+def test_a_first_load_writes_few_files_for_each_month(spark, sf0001):
+    t = TripTables(spark, sf0001)
+    mart = RevenueMart(spark, "few_files_test", t.zones())
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")  # as with more rows, each shuffle partition is a task
+    try:
+        mart.arrive(t.green(), t.yellow(), "initial")
+    finally:
+        spark.conf.unset(key)
+    files = {table: spark.table(table).select("pickup_month", F.input_file_name()).distinct().groupBy("pickup_month").count().agg(F.max("count")).first()[0]
+             for table in (*mart.kept.values(), mart.facts)}
+    assert files == {mart.kept["green"]: 1, mart.kept["yellow"]: 1, mart.facts: 2}
+
+
 def test_a_late_row_without_pickup_time_does_not_replace_a_better_one(spark, sf0001):
     t = TripTables(spark, sf0001)
     green = t.green().where("VendorID is not null").limit(1)

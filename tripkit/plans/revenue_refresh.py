@@ -33,9 +33,13 @@ class RevenueMart:
         self.facts, self.mart = f"{prefix}_facts", f"{prefix}_mart"
 
     def _replace(self, rows: DataFrame, table: str, months: list[str]) -> DataFrame:
-        rows = snapshot(rows, table)  # the table can't be read while it is written
-        replace_partitions(rows, table, ["pickup_month"], [(month,) for month in months] if self.spark.catalog.tableExists(table) else ())
-        return rows
+        """Store the rows of these months and return them as stored."""
+        emptied = []
+        if self.spark.catalog.tableExists(table):
+            rows = snapshot(rows, table)  # the table can't be read while it is written
+            emptied = [(month,) for month in months]
+        replace_partitions(rows, table, ["pickup_month"], emptied)
+        return self.spark.table(table).where(F.col("pickup_month").isin(months))
 
     def arrive(self, green: DataFrame, yellow: DataFrame, label: str) -> DataFrame:
         """Take in raw trips of both services and return the mart.
@@ -52,8 +56,10 @@ class RevenueMart:
             trips = trips.where("VendorID is not null").withColumn("pickup_month", _month(pickup))
             if self.spark.catalog.tableExists(self.kept[service]):
                 trips = trips.unionByName(self.spark.table(self.kept[service]).where(F.col("pickup_month").isin(months)))
-            kept = self._replace(dedup_on_pickup(trips, pickup, dropoff), self.kept[service], months)
-            staged[service] = staging.stage_trips(kept.drop("pickup_month"), service)
+            # each month's rows are gathered, so that it has few files here and among the facts
+            trips = dedup_on_pickup(trips, pickup, dropoff).hint("rebalance", F.col("pickup_month"))
+            kept = self._replace(trips, self.kept[service], months)
+            staged[service] = staging.typed_trips(kept, service)
         facts = core.fact_trips(staged["green"], staged["yellow"], self.zones).withColumn("pickup_month", _month("pickup_datetime"))
         facts = self._replace(facts, self.facts, months)
         mart = core.monthly_zone_revenue(facts).withColumn("pickup_month", _month("revenue_month"))

@@ -30,7 +30,12 @@ def stage_trips(raw: DataFrame, service: str) -> DataFrame:
     and decode the payment type."""
     pickup, dropoff = TIME_COLUMNS[service]
     trips = raw.where(F.col("VendorID").isNotNull())
-    kept = dedup_on_pickup(trips, pickup, dropoff)
+    return typed_trips(dedup_on_pickup(trips, pickup, dropoff), service)
+
+
+def typed_trips(kept: DataFrame, service: str) -> DataFrame:
+    """The staged columns of green or yellow trips that hold each (vendor, pickup time) once."""
+    pickup, dropoff = TIME_COLUMNS[service]
     return kept.select(
         trip_key("VendorID", dropoff).alias("tripid"),
         _long(kept, "VendorID").alias("vendorid"),

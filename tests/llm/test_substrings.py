@@ -17,6 +17,15 @@ def test_suffix_order_on_small_alphabets():
             assert suffix_order(text) == sorted(range(len(text)), key=lambda k: text[k:])
 
 
+def test_suffix_order_by_first_bytes():
+    draw = random.Random(6)
+    for letters in (b"a", b"ab", bytes(range(256))):
+        for depth in (1, 6, 7, 8, 20, 50):
+            text = bytes(draw.choice(letters) for _ in range(200))
+            starts = [text[k : k + depth] for k in suffix_order(text, depth)]
+            assert starts == sorted(text[k : k + depth] for k in range(len(text)))
+
+
 def test_first_holders_of_windows():
     for holders in (first_holders, holders_by_hash):
         firsts = holders([b"abcdef", b"xabcdy", b"zzcdef"], np.array([3, 1, 2]), 4)

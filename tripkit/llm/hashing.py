@@ -31,9 +31,12 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values (the splitmix64 finaliser)."""
     x = values + _STEP
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x ^= x >> np.uint64(30)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 def _byte_codes() -> np.ndarray:

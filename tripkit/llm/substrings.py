@@ -28,6 +28,8 @@ from tripkit.llm.suffixes import suffix_order
 
 #: Bytes of an anchor.
 GRAM = 24
+#: Bytes of text that are hashed at once, few enough for a processor's cache to hold the hashes.
+HASHED_BYTES = 100_000
 #: Bytes of text for one suffix array; it may grow by the stretches of one anchor.
 PORTION_BYTES = 50_000
 #: An anchor with more bytes of different stretches is settled by the hashes of its windows.
@@ -95,7 +97,7 @@ def first_holders(texts: list[bytes], holders: np.ndarray, window: int) -> list[
     lengths = np.array([len(t) for t in texts])
     ends = np.cumsum(lengths)
     owner = np.repeat(np.arange(len(texts)), lengths)
-    order = np.array(suffix_order(text))
+    order = np.array(suffix_order(text, window))
     order = order[order + window <= ends[owner[order]]]
     views = np.lib.stride_tricks.sliding_window_view(np.frombuffer(text, dtype=np.uint8), window)
     new = np.append(True, (views[order[1:]] != views[order[:-1]]).any(axis=1))
@@ -264,7 +266,7 @@ def drop_repeated_passages(
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"), F.coalesce(F.col(id_column).cast("long"), F.lit((1 << 63) - 1)).alias("rank"))
 
     def anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for texts in text_slices(batch.column(0)):
+        for texts in text_slices(batch.column(0), HASHED_BYTES):
             yield anchored_stretches(texts, window).anchor
 
     text_bytes = rows.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
@@ -272,7 +274,7 @@ def drop_repeated_passages(
     repeated = spark.sparkContext.broadcast(seen_filter(rows.select("text"), anchors, times=2, bits=bits))
 
     def suspects(column: pa.Array, wanted: Broadcast) -> Iterator[tuple[Texts, Stretches]]:
-        for texts in text_slices(column):
+        for texts in text_slices(column, HASHED_BYTES):
             found = anchored_stretches(texts, window)
             chosen = contains(wanted.value, found.anchor)
             yield texts, Stretches(*(part[chosen] for part in found))
@@ -347,7 +349,7 @@ def drop_repeated_passages(
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_slices(batch.column(0)):
+            for texts in text_slices(batch.column(0), HASHED_BYTES):
                 found = anchored_stretches(texts, window)
                 chosen = contains(losing.value, found.content)
                 found = Stretches(*(part[chosen] for part in found))

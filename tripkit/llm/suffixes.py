@@ -1,10 +1,9 @@
-"""Suffix sorting by linear grouping.
+"""Suffix sorting by prefix doubling.
 
-Suffixes are first grouped by the longest Lyndon word each begins with. Groups are
-worked through from the greatest down: each of their suffixes points to the
-nearest one before it in a smaller group, and what is pointed at moves up within
-its own group. The groups then give the order in one pass, without renaming
-anything recursively. See Baier, "Linear-time Suffix Sorting" (2016).
+Suffixes are first ranked by their first seven bytes. The ranks of a suffix and of
+the one that starts where its ranked prefix ends then rank it by twice as many
+bytes, and so on. Each step is one sort of whole numbers. See Manber and Myers,
+"Suffix Arrays: A New Method for On-Line String Searches" (1993).
 """
 
 from __future__ import annotations
@@ -12,68 +11,27 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(text: bytes) -> list[int]:
-    """The starts of all suffixes of a text in ascending order of the suffixes."""
+def suffix_order(text: bytes, depth: int | None = None) -> list[int]:
+    """The starts of all suffixes of a text in ascending order of the suffixes, or of their first `depth` bytes."""
     size = len(text)
     if not size:
         return []
-    symbols = np.frombuffer(text, dtype=np.uint8)
-    order = np.argsort(symbols, kind="stable")
-    starts = np.flatnonzero(np.diff(symbols[order].astype(np.int64), prepend=-1))
-    stops = np.append(starts[1:], size)
-    # a group is named by where it starts in the final order
-    group_of = np.empty(size, dtype=np.int64)
-    group_of[order] = np.repeat(starts, stops - starts)
-    group = group_of.tolist()
-    members = {int(a): order[a:b].tolist() for a, b in zip(starts, stops, strict=True)}
-    stop = dict(zip(starts.tolist(), stops.tolist(), strict=True))
-    start_before = dict(zip(stops.tolist(), starts.tolist(), strict=True))
-    smaller = [-1] * size
-
-    end = size
-    while end:
-        current = start_before[end]
-        pointed: dict[int, int] = {}
-        for suffix in members.pop(current):
-            if group[suffix] != current:
-                continue  # it has moved up since
-            before = suffix - 1
-            while before >= 0 and group[before] >= current:
-                before = smaller[before]
-            smaller[suffix] = before
-            if before >= 0:
-                pointed[before] = pointed.get(before, 0) + 1
-        by_count: dict[int, list[int]] = {}
-        for suffix, count in pointed.items():
-            by_count.setdefault(count, []).append(suffix)
-        # what is followed by more repeats of the current group's word is greater
-        for count in sorted(by_count, reverse=True):
-            moving: dict[int, list[int]] = {}
-            for suffix in by_count[count]:
-                moving.setdefault(group[suffix], []).append(suffix)
-            for old, suffixes in moving.items():
-                old_stop = stop[old]
-                new = old_stop - len(suffixes)
-                if new == old:
-                    continue
-                stop[old], stop[new] = new, old_stop
-                start_before[new], start_before[old_stop] = old, new
-                members[new] = sorted(suffixes)
-                for suffix in suffixes:
-                    group[suffix] = new
-        end = current
-
-    result = [0] * size
-    free = list(range(size))
-    placed = bytearray(size)
-    after = size
-    for place in range(size + 1):
-        suffix = after - 1
-        while suffix >= 0 and not placed[suffix]:
-            result[free[group[suffix]]] = suffix
-            free[group[suffix]] += 1
-            placed[suffix] = 1
-            suffix = smaller[suffix]
-        if place < size:
-            after = result[place]
-    return result
+    depth, ranked = size if depth is None else depth, 7
+    # nine bits for each byte, since the end of the text comes before any byte
+    symbols = np.zeros(size + ranked, dtype=np.int64)
+    symbols[:size] = np.frombuffer(text, dtype=np.uint8)
+    symbols[:size] += 1
+    keys = np.zeros(size, dtype=np.int64)
+    for k in range(ranked):
+        keys = keys << 9 | symbols[k : k + size]
+    while True:
+        order = np.argsort(keys)
+        ordered = keys[order]
+        rank = np.cumsum(np.append(True, ordered[1:] != ordered[:-1]))
+        if ranked >= depth or rank[-1] == size:
+            return order.tolist()
+        step = min(ranked, depth - ranked)
+        ranks = np.zeros(size + step, dtype=np.int64)
+        ranks[order] = rank
+        keys = ranks[:size] * (size + 1) + ranks[step:]
+        ranked += step

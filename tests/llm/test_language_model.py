@@ -95,3 +95,10 @@ def test_the_most_used_pairs_are_settled_without_a_shuffle():
     heavy = language_model.Counts(np.array([1, 1 << 20]), np.array([1_000, 1_000]), 2_003, 2)
     found = language_model.Occurrences.read(tokens, np.ones(len(tokens), dtype=bool), known, everything, heavy)
     assert found.away.sum() == 2 and (found.pair[1:2_000] == 1_000).all()
+
+
+def test_pairs_with_rarer_words_are_scored_where_they_were_counted(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BROADCAST_WORDS", 40)
+    docs = spark.createDataFrame([(n, sentence(n % 50, 60)) for n in range(70)], "doc_id bigint, text string")
+    plan = token_scores(docs, F.col("doc_id") % 7 != 2)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Join" not in plan

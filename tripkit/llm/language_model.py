@@ -8,7 +8,7 @@ counts from which each occurrence has been deleted in turn.
 Every word and every pair of words is counted. The most frequent words and pairs
 are known to every task, and what occurs once is counted where it stands. Other
 pairs of frequent words are shuffled in packed form to tasks that count them; pairs
-with a rarer word are joined with the table of all word counts.
+with a rarer word meet at that word, where they are counted and get its count.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripkit.llm.hashing import mix, text_slices, word_hashes
@@ -311,7 +311,7 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
     words = rows.select("text", "training").mapInArrow(count_words, "word bigint, n bigint, uses bigint")
     words = stored(words.groupBy("word").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses")), "word_counts")
     totals = words.agg(F.sum("n").alias("tokens"), F.count_if(F.col("n") > 0).alias("types"), F.sum("uses").alias("uses")).first()
-    frequent = words.where("uses > 1").orderBy(F.desc("uses"), "word").limit(BROADCAST_WORDS).select("word", "n").toArrow()
+    frequent = words.where("uses > 1").orderBy(F.desc("uses"), "word").limit(BROADCAST_WORDS).select("word", "n", "uses").toArrow()
     hashes, counts = frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy().astype(np.int64)
     order = np.argsort(hashes)
     known = Counts(hashes[order], counts[order], totals["tokens"] or 0, totals["types"])
@@ -343,19 +343,25 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner + first)), *map(pa.array, columns)], names=["id", "context", "word", "context_n", "word_n", "n"])
 
     rarer = stored(rows.mapInArrow(with_rarer_words, f"id {id_type}, context bigint, word bigint, context_n bigint, word_n bigint, n bigint"), "rarer_words")
-    pairs = rarer.groupBy("context", "word").agg(F.sum("n").alias("n"), F.max("context_n").alias("context_n"), F.max("word_n").alias("word_n"))
-    for side, other in (("context", "word"), ("word", "context")):
-        # a frequent word has its count; its pairs are dealt by their other word, which is rare
-        asked = F.col(f"{side}_n") < 0
-        table = words.select(F.lit(True).alias("asked"), F.col("word").alias("key"), F.col("n").alias("found"))
-        pairs = pairs.withColumns({"asked": asked, "key": F.when(asked, F.col(side)).otherwise(F.col(other))}).join(table, ["asked", "key"], "left")
-        pairs = pairs.withColumn(f"{side}_n", F.when(asked, F.coalesce("found", F.lit(0))).otherwise(F.col(f"{side}_n"))).drop("asked", "key", "found")
-    pairs = stored(pairs.select("context", "word", "n", "context_n", "word_n"), "rarer_pairs")
+    counted_words = words.where("uses > 1").select(F.col("word").alias("key"), F.col("n").alias("found"), "uses")
+    if len(frequent):
+        counted_words = counted_words.where(F.col("uses") <= frequent["uses"].to_numpy().min().item())
+    counted_words = counted_words.drop("uses")
+    # a word that isn't in the table occurs only here, so its count is that of this occurrence
+    found = F.coalesce("found", "n")
+    both = (F.col("context_n") < 0) & (F.col("word_n") < 0)
+    known_context = rarer.where(both).withColumn("key", F.col("context")).join(counted_words, "key", "left").withColumn("context_n", found).select(rarer.columns)
+    # one count is missing now, that of a rare word, which also brings equal pairs together
+    pairs = rarer.where(~both).union(known_context).withColumn("key", F.when(F.col("word_n") < 0, F.col("word")).otherwise(F.col("context")))
+    pairs = stored(pairs.join(counted_words, "key", "left").select(
+        "id", "n", F.sum("n").over(Window.partitionBy("key", "context", "word")).alias("pair_n"),
+        *(F.when(F.col(side) < 0, found).otherwise(F.col(side)).alias(side) for side in ("context_n", "word_n")),
+    ), "rarer_pairs")
 
     def cells_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, context, word = (column.to_numpy() for column in batch.columns)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, _deleted_cells(n, context, word, n, shared.value))], names=["key", "n"])
+            pair, context, word = (column.to_numpy() for column in batch.columns)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _deleted_cells(pair, context, word, np.ones(len(pair)), shared.value))], names=["key", "n"])
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of frequent words, added up for the tasks that count them, and cells of what is settled here."""
@@ -394,7 +400,7 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
 
     counted = rows.mapInArrow(count_pairs, "task int, cells boolean, packed binary").repartitionById(tasks, "task")
     counted = stored(counted.mapInArrow(lambda batches: _pair_counts(batches, shared.value, -(-HEAVY_PAIRS // tasks)), "key bigint, n bigint, uses bigint"), "pair_counts")
-    cells = counted.where("uses = 0").select("key", "n").union(pairs.where("n > 0").select("n", "context_n", "word_n").mapInArrow(cells_of_pairs, "key bigint, n bigint"))
+    cells = counted.where("uses = 0").select("key", "n").union(pairs.where("n > 0").select("pair_n", "context_n", "word_n").mapInArrow(cells_of_pairs, "key bigint, n bigint"))
     cells = cells.groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     weights = learn_weights(cells["key"].to_numpy(), cells["n"].to_numpy(), known.types)
     top = counted.where("uses > 0").select("key", "n").orderBy("key").toArrow()
@@ -405,17 +411,14 @@ def token_scores(docs: DataFrame, training: Column, id_column: str = "doc_id", t
             for first, tokens, bounds, trained, found in occurrences(batch, heavy.value):
                 yield _messages(batch.column(0).slice(first, len(trained)), trained, tokens, bounds, found, shared.value, weights, tasks)
 
-    def score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n, context, word = (column.to_numpy() for column in batch.columns[2:])
-            columns = (word > 0).astype(np.int64), _base(word, shared.value), _score(n, context, word, shared.value, weights)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *map(pa.array, columns)], names=["context", "word", "n_known", "base", "score"])
+    base = F.arrow_udf(lambda word: pa.array(_base(word.to_numpy(), shared.value)), "double")
+    score = F.arrow_udf(lambda *counts: pa.array(_score(*(c.to_numpy() for c in counts), shared.value, weights)), "double")
 
     result = f"id {id_type}, n_tokens bigint, n_known bigint, base double, score double"
     messages = rows.mapInArrow(ask, f"task int, ids array<{id_type}>, training binary, pairs binary, sums binary")
     sums = messages.repartitionById(tasks, "task").mapInArrow(lambda batches: _answers(batches, shared.value, weights), result)
-    scored = pairs.mapInArrow(score_pairs, "context bigint, word bigint, n_known bigint, base double, score double")
-    sums = sums.union(rarer.select("id", "context", "word").join(scored, ["context", "word"]).select("id", F.lit(0).cast("long"), "n_known", "base", "score"))
+    known_word = (F.col("word_n") > 0).cast("long")
+    sums = sums.union(pairs.select("id", F.lit(0).cast("long"), known_word, base("word_n"), score("pair_n", "context_n", "word_n")))
     return sums.groupBy(F.col("id").alias(id_column)).agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(known.tokens).cast("long").alias("train_tokens"),
         F.sum("base").alias("base_score"), F.sum("score").alias("score"),

@@ -1,11 +1,13 @@
 """Streams with state and timers, over small made-up monthly files that arrive one after the other."""
 
 import datetime as dt
+import random
+from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tripkit.streaming.silent_zones import current_silences, start_silent_zones
+from tripkit.streaming.silent_zones import HELD_ROWS, _ends, current_silences, start_silent_zones
 from tripkit.streaming.unique_trips import _steps, start_unique_trips, streamed_trips
 
 SCHEMA = pa.schema([("VendorID", pa.string()), ("tpep_pickup_datetime", pa.timestamp("us")), ("tpep_dropoff_datetime", pa.timestamp("us")),
@@ -82,3 +84,33 @@ def test_silences_are_raised_by_time_and_mended_by_late_trips(spark, tmp_path):
     assert known == {
         (1, at(1, 2), at(1, 3)), (1, at(1, 3, 5), at(2, 27, 1)), (2, at(1, 31, 1), None), (4, at(2, 1, 5), None), (3, at(1, 31, 23), at(2, 28, 23)), (1, at(2, 27, 1), None),
     }
+
+
+def test_a_task_sends_the_ends_of_a_stretch_once_for_all_its_batches():
+    def sent(zones, stretches):
+        rows = pa.table({"zone": zones, "month_end": [9] * len(zones), "stretch": stretches, "second": range(len(zones))})
+        return [row for batch in _ends(iter(rows.to_batches(max_chunksize=10_000))) for row in batch.to_pylist()]
+
+    n = 2 * HELD_ROWS + 5
+    found = sent([k % 2 for k in range(n)], [int(k >= 50) for k in range(n)])
+    assert sorted(tuple(row.values()) for row in found) == [(0, 9, 0, 48), (0, 9, 50, n - 1), (1, 9, 1, 49), (1, 9, 51, n - 2)]
+    assert len(sent(range(n), [0] * n)) == n
+    assert sent([], []) == []
+
+
+def test_silences_longer_than_a_day_across_months_match_all_pickups(spark, tmp_path):
+    source, log, progress = tmp_path / "in", str(tmp_path / "log"), str(tmp_path / "progress")
+    draw, pickups = random.Random(3), {}
+    for month in (1, 2, 3):
+        rows = [(zone, at(month, 1) + dt.timedelta(seconds=draw.randrange(-2 * 86_400, 28 * 86_400))) for zone in range(1, 6) for _ in range(12 * zone)]
+        rows += rows[:9]
+        for zone, pickup in rows:
+            pickups.setdefault(zone, set()).add(pickup)
+        arrive(source, month, [("1", pickup, 5, 1.0, zone) for zone, pickup in [*rows, (None, at(month, 9))]])
+        run([start_silent_zones(spark, str(source), spark.read.parquet(str(source)).schema, log, progress, quiet_hours=37)])
+    expected = {
+        (zone, since, until) for zone, times in pickups.items() for since, until in pairwise([*sorted(times), None])
+        if (until or at(4, 1)) - since >= dt.timedelta(hours=37)
+    }
+    assert len(expected) > 50
+    assert {tuple(r) for r in current_silences(spark, log).collect()} == expected

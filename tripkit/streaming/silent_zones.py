stream_silent_zones: send each zone's state two pickups a day, not two an hour

Symptom: The stream spent most of its CPU in Python, in the tasks that keep each zone's state.
Evidence: Trips were reduced to hours within batches of 10,000 rows, which hardly reduced them: of 404,061 trips in four files, 352,779 rows reached the state.
Fix: A silence can only begin or end at the first or last pickup of a stretch as long as the silence. Only these two are sent, found over all trips of a task.
Effect: at 1 GB of input CPU 2502 -> 1564 s, shuffle 1.70 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 7860 -> 2904 s, shuffle 10.21 -> 8.58 GB, spill 6.14 -> 6.14 GB, read 4.29 -> 4.29 GB, longest task 77 -> 46 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 2089 -> 1536 s, shuffle 1.66 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -20,13 +20,27 @@ from tripkit.functions.columns import file_month, seconds
 from tripkit.streaming.state import LATENESS, LATENESS_SECONDS, arriving_files, month_end, own_state, started, with_clock
 
 CHANGES = "zone bigint, silent_since timestamp_ntz, resumed_at timestamp_ntz, holds boolean, version bigint"
+#: Pickups that a task gathers before it drops those that can't border a silence.
+HELD_ROWS = 100_000
 
 
-def _hourly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The first and last pickup of each zone and hour, so that a busy zone sends few rows to its state."""
+def _ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and last pickup of each zone and stretch in a task's trips, so that a busy zone sends few rows to its state."""
+    keys = ["zone", "month_end", "stretch"]
+    columns = [*keys, "first", "last"]
+
+    def merged(held: list[pa.Table]) -> pa.Table:
+        return pa.concat_tables(held).group_by(keys).aggregate([("first", "min"), ("last", "max")]).rename_columns(columns)
+
+    held: list[pa.Table] = []
     for batch in batches:
-        hours = pa.Table.from_batches([batch]).group_by(["zone", "hour", "month_end"]).aggregate([("second", "min"), ("second", "max")])
-        yield from hours.select(["zone", "month_end", "second_min", "second_max"]).rename_columns(["zone", "month_end", "first", "last"]).combine_chunks().to_batches()
+        held.append(pa.table([*(batch[key] for key in keys), batch["second"], batch["second"]], names=columns))
+        if sum(map(len, held)) >= HELD_ROWS:
+            held = [merged(held)]
+            if len(held[0]) > HELD_ROWS // 2:
+                yield from held.pop().drop_columns("stretch").combine_chunks().to_batches()
+    if held:
+        yield from merged(held).drop_columns("stretch").combine_chunks().to_batches()
 
 
 def _silences(quiet_seconds: int) -> StatefulProcessor:
@@ -86,11 +100,12 @@ def start_silent_zones(spark: SparkSession, source: str, schema: StructType, log
     month = file_month("source_file")
     in_time = (F.col(pickup) >= month - F.expr(f"interval {LATENESS}")) & (F.col(pickup) < month + F.expr("interval 1 month"))
     trips = arriving_files(spark, source, schema, files_per_batch).where(in_time & F.col("PULocationID").isNotNull())
-    second = seconds(pickup)
-    pickups = trips.select(F.col("PULocationID").cast("bigint").alias("zone"), F.floor(second / 3600).alias("hour"), month_end("source_file").alias("month_end"), second.alias("second"))
-    hours = with_clock(pickups.mapInArrow(_hourly, "zone bigint, month_end bigint, first bigint, last bigint"), F.col("month_end"))
+    # pickups of one stretch are less than `quiet_hours` apart, so only its first and last can border a silence
+    second, quiet_seconds = seconds(pickup), 3600 * quiet_hours
+    pickups = trips.select(F.col("PULocationID").cast("bigint").alias("zone"), month_end("source_file").alias("month_end"), F.floor(second / quiet_seconds).alias("stretch"), second.alias("second"))
+    ends = with_clock(pickups.mapInArrow(_ends, "zone bigint, month_end bigint, first bigint, last bigint"), F.col("month_end"))
     with own_state(spark):
-        return started(hours.groupBy("zone").transformWithState(_silences(3600 * quiet_hours), CHANGES, "Append", "EventTime"), log, checkpoint, available_now)
+        return started(ends.groupBy("zone").transformWithState(_silences(quiet_seconds), CHANGES, "Append", "EventTime"), log, checkpoint, available_now)
 
 
 def current_silences(spark: SparkSession, log: str) -> DataFrame:

@@ -1,5 +1,7 @@
 import numpy as np
+import pytest
 
+from tripkit.llm import embeddings
 from tripkit.llm.components import connected_components
 from tripkit.llm.embeddings import linked_embeddings, nearest_lattice_points
 
@@ -30,7 +32,9 @@ def brute_force(rows, least):
     return {n: (links[n], group[n], group[n] == n) for n in links}
 
 
-def test_links_match_comparing_all_pairs(spark):
+@pytest.mark.parametrize("block_vectors", [embeddings.BLOCK_VECTORS, 3])
+def test_links_match_comparing_all_pairs(spark, monkeypatch, block_vectors):
+    monkeypatch.setattr(embeddings, "BLOCK_VECTORS", block_vectors)
     draw = np.random.default_rng(4)
     rows = []
     for center in range(6):
@@ -47,6 +51,12 @@ def test_links_match_comparing_all_pairs(spark):
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in found} == brute_force(rows, 0.98)
 
 
+def test_repeated_rows_count_each(spark):
+    rows = [(5, [1.0, 2.0, 3.0], 0, "x", 1)] * 3 + [(4, [1.0, 2.0, 3.2], 0, "x", 1), (3, [1.0, 2.0], 0, "x", 1), (2, [1.0, 2.1], 0, "x", 1)]
+    found = linked_embeddings(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(tuple(r) for r in found) == [(2, 1, 2, True), (3, 1, 2, False), (4, 3, 4, True)] + [(5, 3, 4, False)] * 3
+
+
 def test_no_embeddings_give_no_rows(spark):
     assert linked_embeddings(spark.createDataFrame([], SCHEMA)).count() == 0
 

op2_embedding_links: hand many lattice cells to Python at once

Symptom: Nearly all CPU went into comparing the vectors of each cell in Python.
Evidence: Most cells hold two or three vectors. Each had a Python call of its own, which projected its vectors anew to find out where else they meet.
Fix: Cells are dealt to drawers of at most about a thousand rows on average, one Python call each; their number follows the number of vectors. A vector takes along its smaller keys instead of having them computed again. A drawer with many vectors is compared block by block, as a large cell was.
Effect: at 0.6 GB of input CPU 1335 -> 278 s, shuffle 0.21 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.15 GB, longest task 93 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 15874 -> 904 s, shuffle 4.36 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.45 GB, longest task 274 -> 10 s, peak JVM execution memory of a task 285 -> 139 MB; with hot keys, at 0.6 GB of input CPU 912 -> 308 s, shuffle 0.27 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 62 -> 6 s, peak JVM execution memory of a task 68 -> 69 MB.

@@ -65,25 +65,30 @@ def lattice_keys(vectors: np.ndarray, tables: int, scale: float, seed: int = 7)
 
 
 def _unit_rows(column: pa.Array) -> np.ndarray:
-    rows = np.array(column.to_pylist(), dtype=np.float64)
+    rows = np.array(column.flatten(), dtype=np.float64).reshape(len(column), -1)
     rows /= np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _linked_in_cell(key: np.uint64, units: np.ndarray, keys: np.ndarray, sides: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which vectors of a cell are linked, and which of these pairs count here: those that meet in no cell of a smaller key."""
-    linked = units @ units.T >= least_cosine
-    np.fill_diagonal(linked, False)
-    if len(np.unique(sides)) > 1:
-        linked &= sides[:, None] != sides
-    smaller, owner = np.where(keys < key, keys, key), np.repeat(np.arange(len(keys)), keys.shape[1])
-    values, place, counts = np.unique(smaller, return_inverse=True, return_counts=True)
-    useful = (counts > 1) & (values != key)
+def _share_a_key(keys: pa.ListArray) -> np.ndarray:
+    """For each two of some lists of keys, whether they have a key in common."""
+    owner = np.repeat(np.arange(len(keys)), keys.value_lengths())
+    values, place, counts = np.unique(keys.flatten(), return_inverse=True, return_counts=True)
+    useful = counts > 1
     column = np.cumsum(useful) - 1
     present = np.zeros((len(keys), int(useful.sum())), dtype=np.float32)
-    place = place.ravel()
     present[owner[useful[place]], column[place[useful[place]]]] = 1
-    return linked, linked & (present @ present.T == 0)
+    return present @ present.T > 0
+
+
+def _lowest_reached(linked: np.ndarray) -> np.ndarray:
+    """The first row that each row of a symmetric matrix reaches through links."""
+    lowest = np.arange(len(linked))
+    while True:
+        reached = np.minimum(lowest, np.where(linked, lowest, len(linked)).min(axis=1))
+        if (reached == lowest).all():
+            return lowest
+        lowest = reached
 
 
 def linked_embeddings(embeddings: DataFrame, least_cosine: float = 0.98, tables: int = 8, scale: float = 0.5, id_column: str = "vec_id", vector_column: str = "embedding", label_column: str = "label") -> DataFrame:
@@ -127,7 +132,7 @@ def linked_embeddings(embeddings: DataFrame, least_cosine: float = 0.98, tables:
     met = spark.sparkContext.broadcast(seen_filter(classes.select("vector", "label"), cell_hashes, times=2))
 
     def to_cells(vectors: pa.Array, labels: pa.Array) -> pa.Array:
-        """The keys of cells that other vectors may share."""
+        """The keys of cells that other vectors may share, in ascending order."""
         out: list = [None] * len(vectors)
         for chosen, _, keys in keys_of(vectors, labels):
             shared = contains(met.value, keys.ravel()).reshape(keys.shape)
@@ -135,28 +140,42 @@ def linked_embeddings(embeddings: DataFrame, least_cosine: float = 0.98, tables:
                 out[row] = np.unique(values[maybe]).view(np.int64)
         return pa.array(out, pa.list_(pa.int64()))
 
-    cells = classes.select("member", "copies", "vector", "label", F.explode(F.arrow_udf(to_cells, "array<bigint>")("vector", "label")).alias("key"))
-    # a cell with many vectors is compared block by block
-    blocks = cells.groupBy("key").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
-    placed = cells.join(blocks, "key").withColumn("side", F.pmod(F.xxhash64("vector"), "blocks").cast("int"))
+    shared = classes.select("member", "copies", "vector", F.arrow_udf(to_cells, "array<bigint>")("vector", "label").alias("keys"))
+    # a vector takes its smaller keys along, which tell where else a pair meets
+    # posexplode() would let Spark filter by the number of keys first, and so compute them twice
+    cells = shared.select("*", F.posexplode_outer("keys").alias("place", "key")).where("key is not null")
+    cells = cells.withColumn("smaller_keys", F.slice("keys", 1, F.col("place"))).drop("keys", "place")
+    # most cells hold a few vectors, so Python gets many of them at once: half a block if all keys of a vector are shared
+    drawers = max(1, 6 * tables * classes.count() // BLOCK_VECTORS)
+    cells = cells.withColumn("drawer", F.pmod("key", F.lit(drawers)))
+    # a drawer with many vectors is compared block by block
+    blocks = cells.groupBy("drawer").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("blocks"))
+    placed = cells.join(blocks, "drawer").withColumn("side", F.pmod(F.xxhash64("vector"), "blocks").cast("int"))
     placed = placed.withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    placed = placed.select("key", F.least("side", "opposite").alias("low"), F.greatest("side", "opposite").alias("high"), "side", "member", "copies", "vector", "label")
-
-    def link(cell: pa.Table) -> pa.Table:
-        cell = cell.combine_chunks()
-        (_, units, keys), *_ = keys_of(cell["vector"].chunk(0), cell["label"].chunk(0))
-        linked, counted = _linked_in_cell(cell["key"][:1].to_numpy().view(np.uint64)[0], units, keys, cell["side"].to_numpy(), least_cosine)
-        links = counted @ cell["copies"].to_numpy()
-        lowest = np.arange(len(units))
-        while True:
-            reached = np.minimum(lowest, np.where(linked, lowest, len(units)).min(axis=1))
-            if (reached == lowest).all():
-                break
-            lowest = reached
-        found = np.flatnonzero((links > 0) | (lowest != np.arange(len(units))))
-        return pa.table([cell["member"].take(found), pa.array(links[found], pa.int64()), cell["member"].take(lowest[found])], names=["member", "links", "other"])
-
-    links = stored(placed.groupBy("key", "low", "high").applyInArrow(link, f"member {id_type}, links bigint, other {id_type}"), "vector_links")
+    placed = placed.withColumns({"low": F.least("side", "opposite"), "high": F.greatest("side", "opposite"), "length": F.size("vector")}).drop("blocks", "opposite")
+
+    def link(drawer: pa.Table) -> pa.Table:
+        drawer = drawer.combine_chunks()
+        units, smaller_keys = _unit_rows(drawer["vector"].chunk(0)), drawer["smaller_keys"].chunk(0)
+        keys, sides, copies = (drawer[name].to_numpy() for name in ("key", "side", "copies"))
+        two_sides = drawer["low"][0] != drawer["high"][0]
+        order = np.argsort(keys)
+        found = [(order[:0], copies[:0], order[:0])]
+        for cell in np.split(order, np.flatnonzero(np.diff(keys[order])) + 1):
+            linked = units[cell] @ units[cell].T >= least_cosine
+            np.fill_diagonal(linked, False)
+            if two_sides:
+                linked &= sides[cell][:, None] != sides[cell]
+            if linked.any():
+                # a pair counts in the cell with the smallest key that both have
+                links = (linked & ~_share_a_key(smaller_keys.take(pa.array(cell)))) @ copies[cell]
+                lowest = _lowest_reached(linked)
+                some = (links > 0) | (lowest != np.arange(len(cell)))
+                found.append((cell[some], links[some], cell[lowest[some]]))
+        members, links, others = map(np.concatenate, zip(*found, strict=True))
+        return pa.table([drawer["member"].take(pa.array(members)), pa.array(links, pa.int64()), drawer["member"].take(pa.array(others))], names=["member", "links", "other"])
+
+    links = stored(placed.groupBy("drawer", "length", "low", "high").applyInArrow(link, f"member {id_type}, links bigint, other {id_type}"), "vector_links")
     groups = connected_components(links.select("member", "other"))
     counts = links.groupBy("member").agg(F.sum("links").alias("links"))
     named = (
